@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventweave.operators.joins import interval_join, lookup_join
 from eventweave.operators.project import require
 from eventweave.operators.tables import latest_by_key
-from eventweave.schemas import MODULELOAD, OSINFO, PROCSTART, RECORD_ORDER, SYSTEM_COLUMNS
+from eventweave.schemas import MODULELOAD, OSINFO, PROCSTART, RECORD_ORDER
 from eventweave.sources.decode import decode
 
 HOST = "computer_name"
@@ -56,6 +56,11 @@ def host_versions(osinfo: DataFrame) -> DataFrame:
     return require(decode(osinfo, OSINFO), [HOST])
 
 
+def host_table_columns() -> list[str]:
+    """Columns of the host table: the 21 osinfo columns and ``_rowtime``."""
+    return [f.name for f in OSINFO.fields] + ["_rowtime"]
+
+
 def host_table(osinfo: DataFrame) -> DataFrame:
     """The latest host facts per host: 21 osinfo columns plus ``_rowtime``."""
     versions = host_versions(osinfo)
@@ -78,10 +83,11 @@ def enriched_starts(ingress: DataFrame, osinfo: DataFrame, facts=("ip_address",
 def procstart_enriched(ingress: DataFrame, osinfo: DataFrame) -> DataFrame:
     """Twelve-column enriched process starts."""
     e = enriched_starts(ingress, osinfo, ("ip_address", "caption", "version"))
-    return _procstart_columns(e)
+    return procstart_columns(e)
 
 
-def _procstart_columns(e: DataFrame) -> DataFrame:
+def procstart_columns(e: DataFrame) -> DataFrame:
+    """The twelve enriched process-start columns from an enriched start."""
     return e.select(
         "command_line",
         F.col(HOST).alias("p_computer_name"),
@@ -154,7 +160,11 @@ def modload_enriched(ingress: DataFrame, modload: DataFrame, osinfo: DataFrame)
 
 def modload_enriched_wide(ingress: DataFrame, modload: DataFrame, osinfo: DataFrame) -> DataFrame:
     """The 18-column record: load time, parent facts and agent id added."""
-    pairs = modload_pairs(ingress, modload, osinfo, ("ip_address", "caption", "agent_id"))
+    return wide_from_pairs(modload_pairs(ingress, modload, osinfo, ("ip_address", "caption", "agent_id")))
+
+
+def wide_from_pairs(pairs: DataFrame) -> DataFrame:
+    """The 18 wide columns from start/load pairs carrying ip, caption and agent id."""
     return pairs.select(
         F.col("p_computer_name").alias("computer_name"),
         F.col("m_md5").alias("mod_md5"),
@@ -181,7 +191,11 @@ def host_pairs(ingress: DataFrame, modload: DataFrame, osinfo: DataFrame) -> Dat
     """Enriched starts and module loads of one host within two hours, any process."""
     starts = enriched_starts(ingress, osinfo, ("ip_address",))
     loads = module_loads(modload).select(HOST, "process_guid", "md5", "timestamp", *RECORD_ORDER)
-    pairs = _pairs(starts, loads, same_process=False)
+    return host_pairs_from_pairs(_pairs(starts, loads, same_process=False))
+
+
+def host_pairs_from_pairs(pairs: DataFrame) -> DataFrame:
+    """The host-level pair columns from start/load pairs."""
     return pairs.select(
         F.col("p_computer_name"),
         F.col("p_process_guid").alias("e_process_guid"),
@@ -217,9 +231,4 @@ def snapshot_enriched(ingress: DataFrame, osinfo: DataFrame) -> DataFrame:
     """
     table = host_table(osinfo).select(HOST, "ip_address", "caption", "version")
     starts = procstarts(ingress).drop("ip_address", "caption", "version")
-    return _procstart_columns(starts.join(table, on=HOST, how="inner"))
-
-
-def system_columns() -> list[str]:
-    """Names of the system columns decoded records carry."""
-    return list(SYSTEM_COLUMNS)
+    return procstart_columns(starts.join(table, on=HOST, how="inner"))

@@ -36,6 +36,27 @@ _ROW = "_row"
 _ORDER = "_ord"
 
 
+def null_key(key: Sequence[str]):
+    """True where any key part is NULL."""
+    any_null = F.lit(False)
+    for k in key:
+        any_null = any_null | F.col(k).isNull()
+    return any_null
+
+
+def one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], keep: str = "first") -> DataFrame:
+    """One row per key: the first (or last) in ``order``; order columns dropped.
+
+    A ``min_by``/``max_by`` aggregate: Spark reduces each key map-side before
+    the shuffle, so a key holding many rows never gathers in one task.
+    """
+    key, order = list(key), list(order)
+    value_cols = [c for c in rows.columns if c not in key and c not in order]
+    pick = F.min_by if keep == "first" else F.max_by
+    reduced = rows.groupBy(*key).agg(pick(F.struct(*value_cols), F.struct(*order)).alias(_ROW))
+    return reduced.select(*key, *[F.col(f"{_ROW}.{c}").alias(c) for c in value_cols])
+
+
 class SchemaMismatch(ValueError):
     """A write whose column names or types differ from the table's."""
 
@@ -146,9 +167,7 @@ class KeyedTable:
             self.check(rows.select(*payload).schema)
         cols = schema.fieldNames()
 
-        any_null = F.lit(False)
-        for k in self.key:
-            any_null = any_null | F.col(k).isNull()
+        any_null = null_key(self.key)
         bad = rows.where(any_null).select(
             F.lit("NULL key part").alias("reason"), F.to_json(F.struct(*payload)).alias("row")
         )
@@ -160,12 +179,7 @@ class KeyedTable:
 
         good = rows.where(~any_null)
         if order:
-            pick = F.min_by if self.on_conflict == "ignore" else F.max_by
-            value_cols = [c for c in cols if c not in self.key]
-            reduced = good.groupBy(*self.key).agg(
-                pick(F.struct(*value_cols), F.struct(*order)).alias(_ROW)
-            )
-            fresh = reduced.select(*[F.col(k) for k in self.key], *[F.col(f"{_ROW}.{c}").alias(c) for c in value_cols])
+            fresh = one_per_key(good, self.key, order, "first" if self.on_conflict == "ignore" else "last")
         else:
             fresh = good.dropDuplicates(self.key)
         fresh = fresh.select(*cols)

@@ -3,7 +3,8 @@
 Both joins here are inner equi-joins on a key with a condition on record time.
 Neither lets one busy key gather in one task:
 
-* :func:`lookup_join` turns each table version into a validity interval. A
+* :func:`lookup_join` turns each table version into a validity interval,
+  ordering versions within ``(key, time bucket)`` rather than per key. A
   version table proven small by a row count is broadcast; a larger one is
   shuffled on ``(key, time bucket)`` so a busy key spreads over its buckets,
   and adaptive execution splits what is still skewed.
@@ -46,15 +47,34 @@ def validity_intervals(
     keys: Sequence[str],
     time_col: str = ROWTIME,
     order: Sequence[str] = RECORD_ORDER,
+    bucket_seconds: int = DAY_SECONDS,
 ) -> DataFrame:
     """Adds ``_valid_to``: the record time of the key's next version, NULL for the newest.
 
     A version applies to times ``t`` with ``_rowtime <= t < _valid_to``. Among
     versions with equal record time the later one in ``order`` wins, because
-    the earlier one gets an empty interval.
+    the earlier one gets an empty interval. Key columns must not be NULL.
+
+    The next version is found in two steps so that a key with very many
+    versions never sorts in one task: versions are ordered within
+    ``(key, time bucket)``, and the last version of a bucket ends where the
+    key's next non-empty bucket begins. That hand-over uses a table of one row
+    per key and bucket, which stays small however many versions a key has.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return versions.withColumn("_valid_to", F.lead(F.col(time_col)).over(w))
+    keys = list(keys)
+    width = bucket_seconds * _MICROS_PER_SECOND
+    v = versions.withColumn("_vb", _bucket(_micros(time_col), width))
+    in_bucket = Window.partitionBy(*keys, "_vb").orderBy(*order)
+    v = v.withColumn("_valid_to", F.lead(F.col(time_col)).over(in_bucket))
+    starts = v.groupBy(*keys, "_vb").agg(F.min(time_col).alias("_vb_start"))
+    next_start = starts.withColumn(
+        "_next_start", F.lead("_vb_start").over(Window.partitionBy(*keys).orderBy("_vb"))
+    ).drop("_vb_start")
+    return (
+        v.join(next_start, on=[*keys, "_vb"], how="inner")
+        .withColumn("_valid_to", F.coalesce(F.col("_valid_to"), F.col("_next_start")))
+        .select(*versions.columns, "_valid_to")
+    )
 
 
 def lookup_join(
@@ -95,7 +115,10 @@ def lookup_join(
     live = versions
     for k in keys:
         live = live.where(F.col(k).isNotNull())
-    intervals = validity_intervals(live, keys, version_time_col, order).select(
+    # A bound on the versions bounds the intervals; counting before the
+    # ordering step lets the count stop early instead of sorting every version.
+    small = has_at_most(live, broadcast_max_rows)
+    intervals = validity_intervals(live, keys, version_time_col, order, bucket_seconds).select(
         *keys,
         _micros(version_time_col).alias("_from_us"),
         _micros("_valid_to").alias("_to_us"),
@@ -114,7 +137,7 @@ def lookup_join(
         joined = e.join(v, on=cond, how="inner")
         return joined.select(*[F.col(f"_e.{c}") for c in events.columns], *[F.col(f"_v.{c}") for c in payload])
 
-    if has_at_most(intervals, broadcast_max_rows):
+    if small:
         return attach(probe, F.broadcast(intervals), [])
 
     closed = intervals.where(F.col("_to_us").isNotNull()).withColumn(

@@ -8,7 +8,7 @@ from collections import Counter
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from eventweave.operators.joins import interval_join, lookup_join
+from eventweave.operators.joins import interval_join, lookup_join, validity_intervals
 
 BASE = dt.datetime(2024, 3, 1)
 KEYS = ["A", "B", "a", "A ", None]
@@ -80,3 +80,20 @@ def test_tie_in_time_counts_version_as_earlier(spark):
     e = spark.createDataFrame([("h", BASE, 0, 5, 1)], SCHEMA)
     v = spark.createDataFrame([("h", BASE, 0, 9, 7), ("h", BASE, 0, 8, 6)], SCHEMA).withColumnRenamed("v", "fact")
     assert [r["fact"] for r in lookup_join(e, v, ["k"]).collect()] == [7]
+
+
+def brute_valid_to(versions):
+    out = []
+    for v in versions:
+        later = [w[1] for w in versions if w[0] == v[0] and (w[1], w[2], w[3]) > (v[1], v[2], v[3])]
+        out.append((v[0], v[1], v[2], v[3], min(later) if later else None))
+    return Counter(out)
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(KEYS[:4]), st.integers(0, 3000), st.integers(0, 1), st.integers(0, 50), st.integers(0, 9)), max_size=30, unique_by=lambda t: t[:4]))
+def test_validity_intervals_across_buckets(spark, versions):
+    vs = rows(versions)
+    v = spark.createDataFrame(vs, SCHEMA)
+    got = validity_intervals(v, ["k"], bucket_seconds=3600)
+    assert Counter((r["k"], r["_rowtime"], r["_partition"], r["_offset"], r["_valid_to"]) for r in got.collect()) == brute_valid_to(vs)

@@ -47,7 +47,7 @@ def validity_intervals(
     keys: Sequence[str],
     time_col: str = ROWTIME,
     order: Sequence[str] = RECORD_ORDER,
-    bucket_seconds: int = DAY_SECONDS,
+    bucket_seconds: int | None = DAY_SECONDS,
 ) -> DataFrame:
     """Adds ``_valid_to``: the record time of the key's next version, NULL for the newest.
 
@@ -60,8 +60,13 @@ def validity_intervals(
     ``(key, time bucket)``, and the last version of a bucket ends where the
     key's next non-empty bucket begins. That hand-over uses a table of one row
     per key and bucket, which stays small however many versions a key has.
+    With ``bucket_seconds=None`` versions are ordered per key in one step,
+    for version tables already known to be small.
     """
     keys = list(keys)
+    if bucket_seconds is None:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        return versions.withColumn("_valid_to", F.lead(F.col(time_col)).over(w))
     width = bucket_seconds * _MICROS_PER_SECOND
     v = versions.withColumn("_vb", _bucket(_micros(time_col), width))
     in_bucket = Window.partitionBy(*keys, "_vb").orderBy(*order)
@@ -117,8 +122,10 @@ def lookup_join(
         live = live.where(F.col(k).isNotNull())
     # A bound on the versions bounds the intervals; counting before the
     # ordering step lets the count stop early instead of sorting every version.
+    # Versions known to be small are ordered per key in one step.
     small = has_at_most(live, broadcast_max_rows)
-    intervals = validity_intervals(live, keys, version_time_col, order, bucket_seconds).select(
+    ordering_buckets = None if small else bucket_seconds
+    intervals = validity_intervals(live, keys, version_time_col, order, ordering_buckets).select(
         *keys,
         _micros(version_time_col).alias("_from_us"),
         _micros("_valid_to").alias("_to_us"),

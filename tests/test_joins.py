@@ -91,9 +91,12 @@ def brute_valid_to(versions):
 
 
 @settings(max_examples=12, deadline=None)
-@given(st.lists(st.tuples(st.sampled_from(KEYS[:4]), st.integers(0, 3000), st.integers(0, 1), st.integers(0, 50), st.integers(0, 9)), max_size=30, unique_by=lambda t: t[:4]))
-def test_validity_intervals_across_buckets(spark, versions):
+@given(
+    st.lists(st.tuples(st.sampled_from(KEYS[:4]), st.integers(0, 3000), st.integers(0, 1), st.integers(0, 50), st.integers(0, 9)), max_size=30, unique_by=lambda t: t[:4]),
+    st.sampled_from([3600, None]),
+)
+def test_validity_intervals(spark, versions, bucket_seconds):
     vs = rows(versions)
     v = spark.createDataFrame(vs, SCHEMA)
-    got = validity_intervals(v, ["k"], bucket_seconds=3600)
+    got = validity_intervals(v, ["k"], bucket_seconds=bucket_seconds)
     assert Counter((r["k"], r["_rowtime"], r["_partition"], r["_offset"], r["_valid_to"]) for r in got.collect()) == brute_valid_to(vs)

@@ -32,6 +32,36 @@ PAIR_ORDER = ["m__rowtime", "m__partition", "m__offset", "p__rowtime", "p__parti
 # Load time of the host-fact upload backfill.
 BACKFILL_TIME = "2024-04-01 00:00:00"
 
+# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# jobs whose result plain SQL states exactly; tests compare the jobs with it.
+
+# The module-load log with one record per (topic, partition, offset): rows at
+# one position are copies, so any copy stands for it.
+ONE_RECORD_PER_POSITION_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset") key, value, topic, "partition", "offset", "timestamp"
+FROM modload_topic
+"""
+
+# The module-load log read from the beginning of every partition.
+MODLOAD_LOG_FROM_START_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp" FROM modload_topic
+"""
+
+# Every row of the serving table.
+SERVING_TABLE_ROWS_SQL = """
+SELECT * FROM modload_store
+"""
+
+# Each ingress record's publish time as epoch-second text and date-command text.
+PUBLISH_TIME_TEXTS_SQL = """
+SELECT "partition", "offset",
+       CAST(CAST(floor(epoch("timestamp")) AS BIGINT) AS VARCHAR) AS publish_epoch,
+       strftime(timezone('UTC', "timestamp"), '%a %b ')
+         || lpad(CAST(day(timezone('UTC', "timestamp")) AS VARCHAR), 2, ' ')
+         || strftime(timezone('UTC', "timestamp"), ' %H:%M:%S UTC %Y') AS publish_date
+FROM ingress_topic
+"""
+
 
 def _all_logs(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [log(spark, folder, name) for name in LOGS])

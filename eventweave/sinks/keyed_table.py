@@ -27,6 +27,7 @@ import json
 import uuid
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -167,6 +168,15 @@ class KeyedTable:
             self.check(rows.select(*payload).schema)
         cols = schema.fieldNames()
 
+        # The rows feed two writes (rejects and table); keep them once instead
+        # of running their plan twice. Lost blocks are recomputed from lineage.
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._write_rows(rows, payload, order, cols, batch_id)
+        finally:
+            rows.unpersist()
+
+    def _write_rows(self, rows: DataFrame, payload: list[str], order: list[str], cols: list[str], batch_id: int | None) -> None:
         any_null = null_key(self.key)
         bad = rows.where(any_null).select(
             F.lit("NULL key part").alias("reason"), F.to_json(F.struct(*payload)).alias("row")

@@ -9,6 +9,8 @@ account for every input record. Both work on batch and streaming DataFrames.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -32,9 +34,12 @@ def decode(log: DataFrame, schema: StructType, *, value: str = "value", keep: li
     ``keep`` lists further input columns to carry through unchanged.
     """
     fields = J.object_fields(F.col(value).cast("string"))
-    parsed = log.select(*record_columns(log), *(keep or []), fields.alias(_FIELDS)).where(
-        F.col(_FIELDS).isNotNull()
-    )
+    parsed = log.select(*record_columns(log), *(keep or []), fields.alias(_FIELDS))
+    # Parse each value once: a filter on a decoded column would otherwise be
+    # pushed below this projection with the parse copied into it. The optimizer
+    # pushes no filter through an observed row count.
+    parsed = parsed.observe(f"decoded-{uuid.uuid4().hex[:12]}", F.count(F.lit(1)).alias("records"))
+    parsed = parsed.where(F.col(_FIELDS).isNotNull())
     carried = [c for c in parsed.columns if c != _FIELDS]
     return parsed.select(*J.decode_fields(F.col(_FIELDS), schema), *carried)
 

@@ -19,6 +19,7 @@ a passage in a third of all documents does not gather them in one task.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweave.llm.words import batches_by_size, mixed, stored, utf8
+from eventweave.llm.words import batches_by_size, mixed, utf8
 from eventweave.session import table_path
 
 MATCH = 50
@@ -105,7 +106,7 @@ def _first_of_runs(*keys: np.ndarray) -> np.ndarray:
 
 
 def _send_hashes(documents: DataFrame, buckets: int) -> DataFrame:
-    """Rows (bucket, hashes, docs, texts) with each hash of a slice, once or from two texts, and rows (doc, hash) settled at once."""
+    """Rows by bucket with each hash of a slice, once or from two texts; pairs of hash and document that are settled at once go along."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows, texts, part in _slices(batches, Powers()):
             text, _, _, least = part.fragments()
@@ -120,15 +121,22 @@ def _send_hashes(documents: DataFrame, buckets: int) -> DataFrame:
             number = np.cumsum(one_text)
             second = number - number[np.searchsorted(group, group)] < 2
             sent = one_text & second  # two texts are enough to show others that the hash is shared
-            yield pd.DataFrame({"bucket": -1, "hashes": [least[here].tobytes()], "docs": [docs[here].tobytes()], "texts": [b""]})
+            settled = {"settled_hashes": least[here].tobytes(), "settled_docs": docs[here].tobytes()}
             least, docs, identity = least[sent], docs[sent], identity[sent]
             bucket = (mixed(least) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
             cuts = [order[a:b] for a, b in zip(edges[:-1], edges[1:]) if b > a]
-            yield pd.DataFrame({"bucket": [bucket[cut[0]] for cut in cuts], "hashes": [least[cut].tobytes() for cut in cuts], "docs": [docs[cut].tobytes() for cut in cuts], "texts": [(identity[cut] >> np.uint64(32)).astype("<u4").tobytes() for cut in cuts]})
+            packed = pd.DataFrame({"bucket": [bucket[cut[0]] for cut in cuts], "hashes": [least[cut].tobytes() for cut in cuts], "docs": [docs[cut].tobytes() for cut in cuts], "texts": [(identity[cut] >> np.uint64(32)).astype("<u4").tobytes() for cut in cuts]})
+            yield _with_settled(packed, settled)
 
-    return documents.select("doc_id", "text").mapInPandas(run, "bucket bigint, hashes binary, docs binary, texts binary")
+    return documents.select("doc_id", "text").mapInPandas(run, "bucket bigint, hashes binary, docs binary, texts binary, settled_hashes binary, settled_docs binary")
+
+
+def _with_settled(packed: pd.DataFrame, settled: dict[str, bytes]) -> pd.DataFrame:
+    """Lets what needs no more comparison travel with one of the rows, a different one for each slice."""
+    carrier = zlib.crc32(packed.docs.iat[0]) % len(packed)
+    return packed.assign(**{name: [value if row == carrier else b"" for row in range(len(packed))] for name, value in settled.items()})
 
 
 def _shared_hashes(group: pd.DataFrame) -> pd.DataFrame:
@@ -138,7 +146,7 @@ def _shared_hashes(group: pd.DataFrame) -> pd.DataFrame:
     least, docs, texts = least[order], docs[order], texts[order]
     number = np.cumsum(_first_of_runs(least)) - 1
     shared = np.bincount(number, _first_of_runs(least, texts))[number] > 1
-    return pd.DataFrame({"bucket": group.bucket.iat[0], "hashes": [least[shared].tobytes()], "docs": [docs[shared].tobytes()]})
+    return pd.DataFrame({"hashes": [least[shared].tobytes(), *group.settled_hashes], "docs": [docs[shared].tobytes(), *group.settled_docs]})
 
 
 def _per_document(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -152,7 +160,7 @@ def _per_document(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _send_fragments(documents: DataFrame, buckets: int) -> DataFrame:
-    """Rows (bucket, hashes, docs, starts, sizes, data) of fragments to compare, and (-1, …) of ranges settled at once."""
+    """Rows by bucket with the fragments to compare; ranges that are settled at once go along."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows, _, part in _slices(batches, Powers()):
             text, starts, ends, least = part.fragments()
@@ -168,13 +176,13 @@ def _send_fragments(documents: DataFrame, buckets: int) -> DataFrame:
             head = _first_of_runs(whole)
             first = docs[head][np.cumsum(head) - 1]
             known, within = docs > first, starts - part.begins[text]
-            yield pd.DataFrame({"bucket": -1, "docs": [docs[known].tobytes()], "starts": [within[known].tobytes()], "sizes": [(ends - starts)[known].tobytes()], "data": [b""]})
+            settled = {f"settled_{name}": values[known].tobytes() for name, values in (("docs", docs), ("starts", within), ("sizes", ends - starts))}
             bucket = (mixed(least) % np.uint64(buckets)).astype(np.int64)
             order = np.flatnonzero(head)
             order = order[np.argsort(bucket[order], kind="stable")]
             edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
             cuts = [order[a:b] for a, b in zip(edges[:-1], edges[1:]) if b > a]
-            yield pd.DataFrame(
+            packed = pd.DataFrame(
                 {
                     "bucket": [bucket[cut[0]] for cut in cuts],
                     "docs": [docs[cut].tobytes() for cut in cuts],
@@ -183,8 +191,9 @@ def _send_fragments(documents: DataFrame, buckets: int) -> DataFrame:
                     "data": [b"".join(part.data[a:b].tobytes() for a, b in zip(starts[cut], ends[cut])) for cut in cuts],
                 }
             )
+            yield _with_settled(packed, settled)
 
-    return documents.mapInPandas(run, "bucket bigint, docs binary, starts binary, sizes binary, data binary")
+    return documents.mapInPandas(run, "bucket bigint, docs binary, starts binary, sizes binary, data binary, settled_docs binary, settled_starts binary, settled_sizes binary")
 
 
 def earlier_matches(data: bytes, sizes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -209,7 +218,7 @@ def earlier_matches(data: bytes, sizes: np.ndarray, docs: np.ndarray) -> tuple[n
 
 
 def _match_fragments(group: pd.DataFrame) -> pd.DataFrame:
-    """Ranges of bytes with an earlier match: (bucket, docs, starts, sizes)."""
+    """Packed ranges of bytes with an earlier match: (docs, starts, sizes)."""
     docs, starts, sizes = (np.frombuffer(b"".join(group[name]), "<i8") for name in ("docs", "starts", "sizes"))
     data = b"".join(group.data)
     begins = np.cumsum(sizes) - sizes
@@ -226,7 +235,7 @@ def _match_fragments(group: pd.DataFrame) -> pd.DataFrame:
     lengths = np.diff(np.append(heads, len(owner))) + MATCH - 1
     found = first[owner[heads]]
     values = (np.append(docs[repeats], docs[found]), np.append(starts[repeats], starts[found] + place[heads]), np.append(sizes[repeats], lengths))
-    return pd.DataFrame({"bucket": group.bucket.iat[0], **{name: [value.astype("<i8").tobytes()] for name, value in zip(("docs", "starts", "sizes"), values)}})
+    return pd.DataFrame({name: [value.astype("<i8").tobytes(), *group[f"settled_{name}"]] for name, value in zip(("docs", "starts", "sizes"), values)})
 
 
 def merged_ranges(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -263,14 +272,11 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
     firsts = keyed.where(F.col("size") >= MATCH).groupBy("identity").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
     copies = keyed.join(firsts, "identity").where("doc_id > first").select("doc_id").distinct()
 
-    sent = stored(_send_hashes(documents.where("doc_id is not null"), buckets), "passage_hashes")
-    replies = sent.where("bucket >= 0").groupBy("bucket").applyInPandas(_shared_hashes, "bucket bigint, hashes binary, docs binary")
-    shared = sent.where("bucket < 0").select("bucket", "hashes", "docs").unionByName(replies).mapInPandas(_per_document, "doc_id bigint, hashes binary")
+    sent = _send_hashes(documents.where("doc_id is not null"), buckets)
+    shared = sent.groupBy("bucket").applyInPandas(_shared_hashes, "hashes binary, docs binary").mapInPandas(_per_document, "doc_id bigint, hashes binary")
     wanted = shared.groupBy("doc_id").agg(F.collect_list("hashes").alias("hashes")).join(copies, "doc_id", "left_anti")
-    fragments = stored(_send_fragments(documents.select("doc_id", "text").join(wanted, "doc_id"), buckets), "passage_fragments")
-    ranges = "bucket bigint, docs binary, starts binary, sizes binary"
-    found = fragments.where("bucket >= 0").groupBy("bucket").applyInPandas(_match_fragments, ranges)
-    found = fragments.where("bucket < 0").drop("data").unionByName(found).mapInPandas(_ranges_per_document, "doc_id bigint, starts binary, sizes binary")
+    fragments = _send_fragments(documents.select("doc_id", "text").join(wanted, "doc_id"), buckets)
+    found = fragments.groupBy("bucket").applyInPandas(_match_fragments, "docs binary, starts binary, sizes binary").mapInPandas(_ranges_per_document, "doc_id bigint, starts binary, sizes binary")
     everything = copies.select("doc_id", F.lit(b"\0" * 8).alias("starts"), F.lit(b"\xff" * 8).alias("sizes"))
     return found.unionByName(everything).groupBy("doc_id").agg(F.collect_list(F.struct("starts", "sizes")).alias("parts")).select("doc_id", F.col("parts.starts").alias("starts"), F.col("parts.sizes").alias("sizes"))
 

@@ -91,11 +91,11 @@ class Slice:
         return text[valid], starts[valid], stops[valid] + MATCH, least[starts[valid]]
 
 
-def _slices(batches: Iterator[pd.DataFrame], powers: Powers) -> Iterator[tuple[pd.DataFrame, list[bytes], Slice]]:
+def _slices(batches: Iterator[pd.DataFrame], powers: Powers) -> Iterator[tuple[pd.DataFrame, Slice]]:
     for batch in batches:
         texts = [utf8(text) for text in batch.text]
         for part in batches_by_size([len(text) for text in texts], SLICE_BYTES):
-            yield batch.iloc[part], texts[part], Slice(texts[part], powers)
+            yield batch.iloc[part], Slice(texts[part], powers)
 
 
 def _first_of_runs(*keys: np.ndarray) -> np.ndarray:
@@ -105,79 +105,88 @@ def _first_of_runs(*keys: np.ndarray) -> np.ndarray:
     return fresh
 
 
-def _send_hashes(documents: DataFrame, buckets: int) -> DataFrame:
-    """Rows by bucket with each hash of a slice, once or from two texts; pairs of hash and document that are settled at once go along."""
+def _filed(least: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket of each smallest hash, and 32 bits that tell it apart there.
+
+    Two hashes that these bits confuse only cost a comparison.
+    """
+    spread = mixed(least)
+    return (spread >> np.uint64(32)).astype(np.int64) % buckets, spread.astype(np.uint32)
+
+
+def _send_hashes(texts: DataFrame, buckets: int) -> DataFrame:
+    """Rows by bucket with each hash of a slice, once or from two texts; pairs of hash and text that are settled at once go along."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows, texts, part in _slices(batches, Powers()):
+        for rows, part in _slices(batches, Powers()):
             text, _, _, least = part.fragments()
             if not len(text):
                 continue
-            docs, identity = rows.doc_id.to_numpy(np.int64)[text], np.array([xxhash.xxh64_intdigest(one) for one in texts], np.uint64)[text]
-            order = np.lexsort((docs, identity, least))
-            least, docs, identity = least[order], docs[order], identity[order]
-            group, one_text = np.cumsum(_first_of_runs(least)) - 1, _first_of_runs(least, identity)
-            shared = np.bincount(group, one_text)[group] > 1
-            here = shared & _first_of_runs(least, identity, docs)
-            number = np.cumsum(one_text)
-            second = number - number[np.searchsorted(group, group)] < 2
-            sent = one_text & second  # two texts are enough to show others that the hash is shared
-            settled = {"settled_hashes": least[here].tobytes(), "settled_docs": docs[here].tobytes()}
-            least, docs, identity = least[sent], docs[sent], identity[sent]
-            bucket = (mixed(least) % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
+            identity = rows.identity.to_numpy(np.int64)[text]
+            order = np.lexsort((identity, least))
+            least, identity = least[order], identity[order]
+            one_text = _first_of_runs(least, identity)
+            least, identity = least[one_text], identity[one_text]
+            head = _first_of_runs(least)
+            start = np.flatnonzero(head)[np.cumsum(head) - 1]
+            shared = np.append(~head[1:], False) | ~head
+            bucket, short = _filed(least, buckets)
+            settled = {"settled_hashes": short[shared].tobytes(), "settled_texts": identity[shared].tobytes()}
+            # Two texts are enough to show others that the hash is shared.
+            sent = np.flatnonzero(np.arange(len(least)) - start < 2)
+            order = sent[np.argsort(bucket[sent], kind="stable")]
             edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
             cuts = [order[a:b] for a, b in zip(edges[:-1], edges[1:]) if b > a]
-            packed = pd.DataFrame({"bucket": [bucket[cut[0]] for cut in cuts], "hashes": [least[cut].tobytes() for cut in cuts], "docs": [docs[cut].tobytes() for cut in cuts], "texts": [(identity[cut] >> np.uint64(32)).astype("<u4").tobytes() for cut in cuts]})
+            packed = pd.DataFrame({"bucket": [bucket[cut[0]] for cut in cuts], "hashes": [short[cut].tobytes() for cut in cuts], "texts": [identity[cut].tobytes() for cut in cuts]})
             yield _with_settled(packed, settled)
 
-    return documents.select("doc_id", "text").mapInPandas(run, "bucket bigint, hashes binary, docs binary, texts binary, settled_hashes binary, settled_docs binary")
+    return texts.mapInPandas(run, "bucket bigint, hashes binary, texts binary, settled_hashes binary, settled_texts binary")
 
 
 def _with_settled(packed: pd.DataFrame, settled: dict[str, bytes]) -> pd.DataFrame:
     """Lets what needs no more comparison travel with one of the rows, a different one for each slice."""
-    carrier = zlib.crc32(packed.docs.iat[0]) % len(packed)
+    carrier = zlib.crc32(packed.iat[0, 1]) % len(packed)
     return packed.assign(**{name: [value if row == carrier else b"" for row in range(len(packed))] for name, value in settled.items()})
 
 
 def _shared_hashes(group: pd.DataFrame) -> pd.DataFrame:
-    """The hashes that occur in different texts, with the documents that sent them."""
-    least, docs, texts = (np.frombuffer(b"".join(group[name]), kind) for name, kind in (("hashes", "<u8"), ("docs", "<i8"), ("texts", "<u4")))
-    order = np.lexsort((texts, least))
-    least, docs, texts = least[order], docs[order], texts[order]
-    number = np.cumsum(_first_of_runs(least)) - 1
-    shared = np.bincount(number, _first_of_runs(least, texts))[number] > 1
-    return pd.DataFrame({"hashes": [least[shared].tobytes(), *group.settled_hashes], "docs": [docs[shared].tobytes(), *group.settled_docs]})
+    """The hashes that occur in different texts, with the texts that sent them."""
+    short, texts = np.frombuffer(b"".join(group.hashes), "<u4"), np.frombuffer(b"".join(group.texts), "<i8")
+    order = np.lexsort((texts, short))
+    short, texts = short[order], texts[order]
+    number = np.cumsum(_first_of_runs(short)) - 1
+    shared = np.bincount(number, _first_of_runs(short, texts))[number] > 1
+    return pd.DataFrame({"hashes": [short[shared].tobytes(), *group.settled_hashes], "texts": [texts[shared].tobytes(), *group.settled_texts]})
 
 
-def _per_document(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Turns packed hashes into one row per document of a batch."""
+def _per_text(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Turns packed hashes into one row per text of a batch."""
     for batch in batches:
-        docs, hashes = np.frombuffer(b"".join(batch.docs), "<i8"), np.frombuffer(b"".join(batch.hashes), "<u8")
-        order = np.argsort(docs, kind="stable")
-        docs, hashes = docs[order], hashes[order]
-        found, starts = np.unique(docs, return_index=True)
-        yield pd.DataFrame({"doc_id": found, "hashes": [hashes[a:b].tobytes() for a, b in zip(starts, np.append(starts[1:], len(docs)))]})
+        texts, hashes = np.frombuffer(b"".join(batch.texts), "<i8"), np.frombuffer(b"".join(batch.hashes), "<u4")
+        order = np.argsort(texts, kind="stable")
+        texts, hashes = texts[order], hashes[order]
+        found, starts = np.unique(texts, return_index=True)
+        yield pd.DataFrame({"identity": found, "hashes": [hashes[a:b].tobytes() for a, b in zip(starts, np.append(starts[1:], len(texts)))]})
 
 
 def _send_fragments(documents: DataFrame, buckets: int) -> DataFrame:
     """Rows by bucket with the fragments to compare; ranges that are settled at once go along."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows, _, part in _slices(batches, Powers()):
+        for rows, part in _slices(batches, Powers()):
             text, starts, ends, least = part.fragments()
-            wanted = [np.unique(np.frombuffer(b"".join(hashes), "<u8")) for hashes in rows.hashes]
+            bucket, short = _filed(least, buckets)
+            wanted = [np.unique(np.frombuffer(b"".join(hashes), "<u4")) for hashes in rows.hashes]
             edges = np.searchsorted(text, np.arange(len(rows) + 1))
-            kept = np.concatenate([np.isin(least[a:b], own) for a, b, own in zip(edges[:-1], edges[1:], wanted)]) if len(rows) else np.zeros(0, bool)
-            text, starts, ends, least = text[kept], starts[kept], ends[kept], least[kept]
+            kept = np.concatenate([np.isin(short[a:b], own) for a, b, own in zip(edges[:-1], edges[1:], wanted)]) if len(rows) else np.zeros(0, bool)
+            text, starts, ends, bucket = text[kept], starts[kept], ends[kept], bucket[kept]
             if not len(text):
                 continue
             docs, whole = rows.doc_id.to_numpy(np.int64)[text], part.hash(starts, ends)
             order = np.lexsort((docs, whole))
-            text, starts, ends, least, docs, whole = (values[order] for values in (text, starts, ends, least, docs, whole))
+            text, starts, ends, bucket, docs, whole = (values[order] for values in (text, starts, ends, bucket, docs, whole))
             head = _first_of_runs(whole)
             first = docs[head][np.cumsum(head) - 1]
             known, within = docs > first, starts - part.begins[text]
             settled = {f"settled_{name}": values[known].tobytes() for name, values in (("docs", docs), ("starts", within), ("sizes", ends - starts))}
-            bucket = (mixed(least) % np.uint64(buckets)).astype(np.int64)
             order = np.flatnonzero(head)
             order = order[np.argsort(bucket[order], kind="stable")]
             edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -261,21 +270,25 @@ def _ranges_per_document(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
         yield pd.DataFrame(rows, columns=["doc_id", "starts", "sizes"])
 
 
+def _identified(documents: DataFrame) -> DataFrame:
+    return documents.where("doc_id is not null").select("doc_id", "text", F.xxhash64("text").alias("identity"))
+
+
 def repeated_ranges(documents: DataFrame) -> DataFrame:
     """Per document with a repeated passage: doc_id, and lists of starts and sizes (packed 64-bit numbers), which may overlap.
 
     A size of -1 stands for a whole text that an earlier document already has.
     """
-    keyed = documents.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("identity"), F.octet_length("text").alias("size"))
-    total = keyed.agg(F.sum("size")).first()[0] or 0
-    buckets = int(total // BUCKET_BYTES) + 1
-    firsts = keyed.where(F.col("size") >= MATCH).groupBy("identity").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    copies = keyed.join(firsts, "identity").where("doc_id > first").select("doc_id").distinct()
-
-    sent = _send_hashes(documents.where("doc_id is not null"), buckets)
-    shared = sent.groupBy("bucket").applyInPandas(_shared_hashes, "hashes binary, docs binary").mapInPandas(_per_document, "doc_id bigint, hashes binary")
-    wanted = shared.groupBy("doc_id").agg(F.collect_list("hashes").alias("hashes")).join(copies, "doc_id", "left_anti")
-    fragments = _send_fragments(documents.select("doc_id", "text").join(wanted, "doc_id"), buckets)
+    texts = _identified(documents)
+    keyed = texts.select("doc_id", "identity", F.octet_length("text").alias("size")).where(F.col("size") >= MATCH)
+    buckets = int((keyed.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES) + 1
+    firsts = keyed.groupBy("identity").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    copies = keyed.join(firsts.where("copies > 1").select("identity", F.col("doc_id").alias("first")), "identity").where("doc_id > first").select("doc_id").distinct()
+
+    sent = _send_hashes(texts.select("identity", "text"), buckets)
+    shared = sent.groupBy("bucket").applyInPandas(_shared_hashes, "hashes binary, texts binary").mapInPandas(_per_text, "identity bigint, hashes binary")
+    wanted = shared.groupBy("identity").agg(F.collect_list("hashes").alias("hashes")).join(firsts, "identity").select("doc_id", "hashes")
+    fragments = _send_fragments(texts.join(wanted, "doc_id").select("doc_id", "text", "hashes"), buckets)
     found = fragments.groupBy("bucket").applyInPandas(_match_fragments, "docs binary, starts binary, sizes binary").mapInPandas(_ranges_per_document, "doc_id bigint, starts binary, sizes binary")
     everything = copies.select("doc_id", F.lit(b"\0" * 8).alias("starts"), F.lit(b"\xff" * 8).alias("sizes"))
     return found.unionByName(everything).groupBy("doc_id").agg(F.collect_list(F.struct("starts", "sizes")).alias("parts")).select("doc_id", F.col("parts.starts").alias("starts"), F.col("parts.sizes").alias("sizes"))
@@ -284,8 +297,8 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """Per document row: doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept (the remaining bytes).
 
-    Only doc_id and text are read. A NULL text is empty. Rows that share an id never count as earlier than
-    each other. Rows without an id are kept whole and remove nothing elsewhere.
+    Only doc_id and text are read. A NULL text is empty. Ids are unique, but for rows repeated whole, which
+    all get the same result. Rows without an id are kept whole and remove nothing elsewhere.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -301,7 +314,10 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
                 rows.append((doc, len(raw), len(raw) - len(kept), len(begin), kept))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]).astype({"doc_id": "Int64"})
 
-    joined = documents.select("doc_id", "text").join(repeated_ranges(documents), "doc_id", "left").select("doc_id", "text", "starts", "sizes")
+    # The same rows as in the search for ranges, so that Spark deals the texts out only once.
+    joined = _identified(documents).select("doc_id", "text").join(repeated_ranges(documents), "doc_id", "left")
+    nameless = documents.where("doc_id is null").select("doc_id", "text", *(F.lit(None).cast("array<binary>").alias(name) for name in ("starts", "sizes")))
+    joined = joined.unionByName(nameless)
     return joined.mapInPandas(run, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 

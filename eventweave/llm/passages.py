@@ -33,8 +33,8 @@ from eventweave.session import table_path
 
 MATCH = 50
 GRAM = 16
-SLICE_BYTES = 2_000_000
-BUCKET_BYTES = 8_000_000  # of all text, for each task that compares hashes or suffixes
+SLICE_BYTES = 1_000_000
+BUCKET_BYTES = 3_000_000  # of all text, for each task that compares hashes or suffixes
 
 _FACTOR = 0x9E3779B97F4A7C15
 _LETTERS = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_FACTOR))

@@ -158,14 +158,25 @@ def _shared_hashes(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"hashes": [short[shared].tobytes(), *group.settled_hashes], "texts": [texts[shared].tobytes(), *group.settled_texts]})
 
 
-def _per_text(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Turns packed hashes into one row per text of a batch."""
-    for batch in batches:
-        texts, hashes = np.frombuffer(b"".join(batch.texts), "<i8"), np.frombuffer(b"".join(batch.hashes), "<u4")
+def _by_text(shared: DataFrame, groups: int) -> DataFrame:
+    """One row per text with all its shared hashes; they travel packed by groups of texts."""
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts, hashes = np.frombuffer(b"".join(batch.texts), "<i8"), np.frombuffer(b"".join(batch.hashes), "<u4")
+            group = texts % groups
+            order = np.argsort(group, kind="stable")
+            found, starts = np.unique(group[order], return_index=True)
+            cuts = [order[a:b] for a, b in zip(starts, np.append(starts[1:], len(order)))]
+            yield pd.DataFrame({"texts_group": found, "texts": [texts[cut].tobytes() for cut in cuts], "hashes": [hashes[cut].tobytes() for cut in cuts]})
+
+    def split(rows: pd.DataFrame) -> pd.DataFrame:
+        texts, hashes = np.frombuffer(b"".join(rows.texts), "<i8"), np.frombuffer(b"".join(rows.hashes), "<u4")
         order = np.argsort(texts, kind="stable")
-        texts, hashes = texts[order], hashes[order]
-        found, starts = np.unique(texts, return_index=True)
-        yield pd.DataFrame({"identity": found, "hashes": [hashes[a:b].tobytes() for a, b in zip(starts, np.append(starts[1:], len(texts)))]})
+        found, starts = np.unique(texts[order], return_index=True)
+        return pd.DataFrame({"identity": found, "hashes": [hashes[order[a:b]].tobytes() for a, b in zip(starts, np.append(starts[1:], len(order)))]})
+
+    packed = shared.mapInPandas(pack, "texts_group bigint, texts binary, hashes binary")
+    return packed.groupBy("texts_group").applyInPandas(split, "identity bigint, hashes binary")
 
 
 def _send_fragments(documents: DataFrame, buckets: int) -> DataFrame:
@@ -174,7 +185,7 @@ def _send_fragments(documents: DataFrame, buckets: int) -> DataFrame:
         for rows, part in _slices(batches, Powers()):
             text, starts, ends, least = part.fragments()
             bucket, short = _filed(least, buckets)
-            wanted = [np.unique(np.frombuffer(b"".join(hashes), "<u4")) for hashes in rows.hashes]
+            wanted = [np.unique(np.frombuffer(hashes, "<u4")) for hashes in rows.hashes]
             edges = np.searchsorted(text, np.arange(len(rows) + 1))
             kept = np.concatenate([np.isin(short[a:b], own) for a, b, own in zip(edges[:-1], edges[1:], wanted)]) if len(rows) else np.zeros(0, bool)
             text, starts, ends, bucket = text[kept], starts[kept], ends[kept], bucket[kept]
@@ -286,8 +297,8 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
     copies = keyed.join(firsts.where("copies > 1").select("identity", F.col("doc_id").alias("first")), "identity").where("doc_id > first").select("doc_id").distinct()
 
     sent = _send_hashes(texts.select("identity", "text"), buckets)
-    shared = sent.groupBy("bucket").applyInPandas(_shared_hashes, "hashes binary, texts binary").mapInPandas(_per_text, "identity bigint, hashes binary")
-    wanted = shared.groupBy("identity").agg(F.collect_list("hashes").alias("hashes")).join(firsts, "identity").select("doc_id", "hashes")
+    shared = _by_text(sent.groupBy("bucket").applyInPandas(_shared_hashes, "hashes binary, texts binary"), buckets)
+    wanted = shared.join(firsts, "identity").select("doc_id", "hashes")
     fragments = _send_fragments(texts.join(wanted, "doc_id").select("doc_id", "text", "hashes"), buckets)
     found = fragments.groupBy("bucket").applyInPandas(_match_fragments, "docs binary, starts binary, sizes binary").mapInPandas(_ranges_per_document, "doc_id bigint, starts binary, sizes binary")
     everything = copies.select("doc_id", F.lit(b"\0" * 8).alias("starts"), F.lit(b"\xff" * 8).alias("sizes"))

@@ -14,12 +14,14 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are written for. Time zone UTC makes record times and
 # date texts independent of the machine; adaptive execution re-plans joins at
-# run time and splits skewed partitions.
+# run time and splits skewed partitions. Long texts go to Python in batches of 16 MB,
+# which keeps the memory of Python workers low.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
 
 

@@ -140,7 +140,8 @@ def near_copies(documents: DataFrame, similarity: float = SIMILARITY, trees: int
     buckets = buckets.groupBy("texts", "sum", "least").agg(F.min(F.struct("tree", "key")).alias("first")).select("first.*", "texts")
     members = stored(entries.join(buckets, ["tree", "key"]), "members")
     wanted = members.select(F.col("first_doc").alias("doc_id")).distinct()
-    sets = _shingle_sets(documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi"))
+    # The wanted ids grow with the corpus, so they are never broadcast.
+    sets = _shingle_sets(documents.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left_semi"))
     blocks = F.ceil(F.col("texts") / BLOCK_TEXTS).cast("int")
     placed = (
         members.withColumn("blocks", blocks)

@@ -93,9 +93,8 @@ class Slice:
 
 def _slices(batches: Iterator[pd.DataFrame], powers: Powers) -> Iterator[tuple[pd.DataFrame, Slice]]:
     for batch in batches:
-        texts = [utf8(text) for text in batch.text]
-        for part in batches_by_size([len(text) for text in texts], SLICE_BYTES):
-            yield batch.iloc[part], Slice(texts[part], powers)
+        for part in batches_by_size([len(text or "") for text in batch.text], SLICE_BYTES):
+            yield batch.iloc[part], Slice([utf8(text) for text in batch.text.iloc[part]], powers)
 
 
 def _first_of_runs(*keys: np.ndarray) -> np.ndarray:

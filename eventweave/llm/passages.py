@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweave.llm.words import batches_by_size, mixed, utf8
+from eventweave.llm.words import FACTOR, Powers, batches_by_size, mixed, utf8
 from eventweave.session import table_path
 
 MATCH = 50
@@ -36,19 +36,7 @@ GRAM = 16
 SLICE_BYTES = 1_000_000
 BUCKET_BYTES = 3_000_000  # of all text, for each task that compares hashes or suffixes
 
-_FACTOR = 0x9E3779B97F4A7C15
-_LETTERS = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_FACTOR))
-
-
-class Powers:
-    """Powers of an odd factor and of its inverse modulo 2**64, long enough for the longest text so far."""
-
-    def __init__(self) -> None:
-        self.up = self.down = np.ones(0, np.uint64)
-
-    def reach(self, size: int) -> None:
-        if size > len(self.up):
-            self.up, self.down = (np.cumprod(np.full(size, factor % 2**64, np.uint64)) for factor in (_FACTOR, pow(_FACTOR, -1, 2**64)))
+_LETTERS = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(FACTOR))
 
 
 class Slice:

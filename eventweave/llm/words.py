@@ -15,7 +15,8 @@ _FOLD = bytes(
     byte + 32 if 65 <= byte <= 90 else byte if 48 <= byte <= 57 or 97 <= byte <= 122 or byte >= 128 else 32
     for byte in range(256)
 )
-_MIX = np.uint64(0x9E3779B97F4A7C15)
+FACTOR = 0x9E3779B97F4A7C15
+_MIX = np.uint64(FACTOR)
 SHINGLE_WORDS = 5
 
 
@@ -36,6 +37,17 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+class Powers:
+    """Powers of an odd factor and of its inverse modulo 2**64, long enough for the longest text so far."""
+
+    def __init__(self) -> None:
+        self.up = self.down = np.ones(0, np.uint64)
+
+    def reach(self, size: int) -> None:
+        if size > len(self.up):
+            self.up, self.down = (np.cumprod(np.full(size, factor % 2**64, np.uint64)) for factor in (FACTOR, pow(FACTOR, -1, 2**64)))
+
+
 class WordHashes(dict):
     """Stable 64-bit hash of each word, computed once per distinct word."""
 

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweave.llm.words import batches_by_size
+from eventweave.llm.words import batches_by_size, stored
 from eventweave.session import table_path
 
 # A subtree on so many different pages of a host is part of its template.
@@ -68,11 +68,11 @@ def _is_dropped(name: str, attributes: str, article: bool) -> bool:
     return bool(_HIDDEN.search(attributes))
 
 
-def parse(html: str, template: frozenset[int] = frozenset()) -> tuple[str, list[int]]:
-    """Main text of a page, and the hashes of all elements outside the article that hold text.
+def parse(html: str) -> list[tuple[str, list[int]]]:
+    """Blocks of main text, each with the hashes of all elements outside the article that hold it.
 
-    Elements whose hash is in ``template`` are deleted. Where the page has an ``article`` or
-    ``main`` element, only text inside such elements counts. Unclosed elements end with their parent.
+    Where the page has an ``article`` or ``main`` element, only text inside such elements
+    counts. Unclosed elements end with their parent.
     """
     stack: list[Element] = [Element("", 0, False, False, 0)]
     blocks: list[tuple[str, bool, tuple[int, ...]]] = []
@@ -134,24 +134,22 @@ def parse(html: str, template: frozenset[int] = frozenset()) -> tuple[str, list[
     read(html[at:])
     end_block()
     close(len(stack) - 1, len(html))
-    deleted = {number for number, value in hashes.items() if value in template}
-    kept = [text for text, article, path in blocks if (article or not has_article) and deleted.isdisjoint(path)]
-    return "\n\n".join(kept), list(hashes.values())
+    return [(text, [hashes[number] for number in path if number in hashes]) for text, article, path in blocks if article or not has_article]
 
 
-def _element_hashes(pages: DataFrame) -> DataFrame:
-    """Per page and element outside the article: host, page, hash, and a hash of the page's text."""
+def _text_blocks(pages: DataFrame) -> DataFrame:
+    """Per page row: page_id, url, host, page, texts (its blocks), holders (hashes of the elements around each) and content (a hash of all its text)."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part in batches_by_size([len(html) for html in batch.html], _SLICE_CHARS):
-                rows = []
-                for page, host, html in zip(batch.page.iloc[part], batch.host.iloc[part], batch.html.iloc[part]):
-                    text, hashes = parse(html)
-                    content = xxhash.xxh32_intdigest(text.encode("utf-8", "replace"))
-                    rows.extend((host, page, value, content) for value in set(hashes))
-                yield pd.DataFrame(rows, columns=["host", "page", "element", "content"])
+                rows = batch.iloc[part]
+                parsed = [parse(html) for html in rows.html]
+                texts = [[text for text, _ in blocks] for blocks in parsed]
+                content = [xxhash.xxh32_intdigest("\n\n".join(blocks).encode("utf-8", "replace")) for blocks in texts]
+                yield rows[["page_id", "url", "host", "page"]].assign(texts=texts, holders=[[hashes for _, hashes in blocks] for blocks in parsed], content=content)
 
-    return pages.select("host", "page", "html").mapInPandas(run, "host string, page bigint, element bigint, content bigint")
+    fields = ", ".join(f"{name} {pages.schema[name].dataType.simpleString()}" for name in ("page_id", "url"))
+    return pages.select("page_id", "url", "host", "page", "html").mapInPandas(run, f"{fields}, host string, page bigint, texts array<string>, holders array<array<bigint>>, content bigint")
 
 
 def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
@@ -167,16 +165,13 @@ def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> Data
         F.coalesce("html", F.lit("")).alias("html"),
         F.coalesce(F.lower(F.regexp_extract("url", r"^[^:/?#]*://([^/?#]*)", 1)), F.lit("")).alias("host"),
     ).withColumn("page", F.xxhash64("page_id", "url", "html"))
-    found = _element_hashes(pages)
+    blocks = stored(_text_blocks(pages), "text_blocks")
+    found = blocks.select("host", "page", "content", F.explode(F.array_distinct(F.flatten("holders"))).alias("element"))
     template = found.select("host", "element", "content").distinct().groupBy("host", "element").count().where(F.col("count") >= template_pages)
     of_page = found.select("host", "element", "page").distinct().join(template, ["host", "element"]).groupBy("page").agg(F.collect_set("element").alias("template"))
-
-    @F.pandas_udf("string")
-    def main_text(html: pd.Series, template: pd.Series) -> pd.Series:
-        return pd.Series([parse(page, frozenset(() if part is None else part.tolist()))[0] for page, part in zip(html, template)], dtype=object)
-
-    text = main_text("html", "template")
-    return pages.join(of_page, "page", "left").select("page_id", "url", text.alias("text")).withColumn("n_chars", F.char_length("text").cast("bigint"))
+    deleted = F.coalesce("template", F.array().cast("array<bigint>"))
+    kept = F.filter("texts", lambda text, at: ~F.arrays_overlap(F.get("holders", at), deleted))
+    return blocks.join(of_page, "page", "left").select("page_id", "url", F.array_join(kept, "\n\n").alias("text")).withColumn("n_chars", F.char_length("text").cast("bigint"))
 
 
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -185,7 +185,7 @@ def _send_fragments(documents: DataFrame, buckets: int) -> DataFrame:
             first = docs[head][np.cumsum(head) - 1]
             known, within = docs > first, starts - part.begins[text]
             settled = {f"settled_{name}": values[known].tobytes() for name, values in (("docs", docs), ("starts", within), ("sizes", ends - starts))}
-            order = np.flatnonzero(head)
+            order = np.flatnonzero(~known)
             order = order[np.argsort(bucket[order], kind="stable")]
             edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
             cuts = [order[a:b] for a, b in zip(edges[:-1], edges[1:]) if b > a]
@@ -232,9 +232,8 @@ def _match_fragments(group: pd.DataFrame) -> pd.DataFrame:
     whole = np.array([xxhash.xxh64_intdigest(data[a : a + b]) for a, b in zip(begins, sizes)], np.uint64)
     order = np.lexsort((docs, whole))
     head = _first_of_runs(whole[order])
-    first = order[head]  # the smallest document of each distinct fragment
-    repeat = docs[order] > docs[first][np.cumsum(head) - 1]
-    repeats = order[repeat]
+    repeat = docs[order] > docs[order[head]][np.cumsum(head) - 1]
+    repeats, first = order[repeat], order[~repeat]  # ``first``: every place of a fragment in its smallest document
     owner, place = earlier_matches(b"".join(data[begins[at] : begins[at] + sizes[at]] for at in first), sizes[first], docs[first])
     fresh = np.ones(len(owner), bool)
     fresh[1:] = (owner[1:] != owner[:-1]) | (place[1:] != place[:-1] + 1)

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweave.llm.words import batches_by_size, stored
+from eventweave.llm.words import batches_by_size
 from eventweave.session import table_path
 
 # A subtree on so many different pages of a host is part of its template.
@@ -165,7 +165,7 @@ def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> Data
         F.coalesce("html", F.lit("")).alias("html"),
         F.coalesce(F.lower(F.regexp_extract("url", r"^[^:/?#]*://([^/?#]*)", 1)), F.lit("")).alias("host"),
     ).withColumn("page", F.xxhash64("page_id", "url", "html"))
-    blocks = stored(_text_blocks(pages), "text_blocks")
+    blocks = _text_blocks(pages)
     found = blocks.select("host", "page", "content", F.explode(F.array_distinct(F.flatten("holders"))).alias("element"))
     template = found.select("host", "element", "content").distinct().groupBy("host", "element").count().where(F.col("count") >= template_pages)
     of_page = found.select("host", "element", "page").distinct().join(template, ["host", "element"]).groupBy("page").agg(F.collect_set("element").alias("template"))

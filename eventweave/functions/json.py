@@ -11,14 +11,24 @@ that list. Everything stays inside the JVM; no Python runs per row.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import DataType, DecimalType, IntegerType, LongType, MapType, StringType, StructField, StructType
 
 # Strict JSON: no single quotes, no NaN or Infinity.
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# White space JSON allows around a value.
-_JSON_BLANKS = " \t\r\n"
+# A name that no payload can hold: it marks the end of a payload and numbers kept as text.
+_MARK = uuid.uuid4().hex
+_WRAPPED = StructType([StructField("value", MapType(StringType(), StringType())), StructField(_MARK, IntegerType())])
+# A number whose text Spark's JSON parser does not keep.
+_REWRITTEN_NUMBER = r"[:,\[]\s*(?:-?[0-9]+[.eE]|-0)"
+# What precedes the next number outside strings, then that number.
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)"
+)
 
 # Whole numbers with optional sign and surrounding blanks; ASCII digits only.
 INT_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
@@ -27,36 +37,54 @@ INT_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
 DECIMAL_TEXT = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+))\s*$"
 
 
+def _exact_numbers(text: Column) -> Column:
+    """``text`` with its JSON numbers as marked strings, if any number has a fraction, an exponent or is ``-0``.
+
+    Spark's parser rewrites such numbers (``1.50`` becomes ``1.5``); strings stay as they are.
+    """
+    return F.when(text.rlike(_REWRITTEN_NUMBER), F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2"')).otherwise(text)
+
+
+def _unmarked(value: Column) -> Column:
+    """A field's text with the marks of :func:`_exact_numbers` removed, also inside nested values."""
+    return F.when(value.contains(_MARK), F.regexp_replace(value, f'"{_MARK}([^"]*)"|{_MARK}', "$1")).otherwise(value)
+
+
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is valid UTF-8 holding exactly one JSON object.
 
     A leading byte-order mark, an array, a bare scalar, empty or truncated text
-    are not objects. NULL text gives false.
+    and text after the object are not objects. NULL text gives false.
     """
-    parsed = F.from_json(text, "map<string,string>", _JSON_OPTIONS)
-    return F.coalesce(
-        F.is_valid_utf8(text)
-        & parsed.isNotNull()
-        & F.rtrim(text, F.lit(_JSON_BLANKS)).endswith("}"),
-        F.lit(False),
-    )
+    return object_fields(text).isNotNull()
 
 
 def object_fields(text: Column) -> Column:
     """The top-level fields of a JSON object as ``array<struct<k, v>>``.
 
     ``k`` is the field name in lower case and ``v`` its value as text: strings
-    unescaped, numbers and booleans as their JSON text, nested values as JSON,
+    unescaped, numbers and booleans exactly as written, nested values as JSON,
     JSON null as NULL. Fields keep their order, repeats included. The result is
     NULL when ``text`` is not one JSON object (see :func:`is_json_object`).
+
+    Spark's parser stops after the first value and ignores the rest, so the
+    text is parsed inside an outer object whose second field is only reached
+    when the text is one complete value.
     """
-    parsed = F.from_json(text, "map<string,string>", _JSON_OPTIONS)
-    ok = F.is_valid_utf8(text) & F.rtrim(text, F.lit(_JSON_BLANKS)).endswith("}")
+    wrapped = F.concat(F.lit('{"value":'), _exact_numbers(text), F.lit(f',"{_MARK}":1}}'))
+    parsed = F.from_json(wrapped, _WRAPPED, _JSON_OPTIONS)
+    # A lambda over a one-element array names the parsed value, so that it is parsed once.
     entries = F.transform(
-        F.map_entries(parsed),
-        lambda e: F.struct(F.lower(e["key"]).alias("k"), e["value"].alias("v")),
+        F.array(parsed),
+        lambda p: F.when(
+            p[_MARK].isNotNull(),
+            F.transform(
+                F.map_entries(p["value"]),
+                lambda e: F.struct(F.lower(e["key"]).alias("k"), _unmarked(e["value"]).alias("v")),
+            ),
+        ),
     )
-    return F.when(ok, entries)
+    return F.when(F.is_valid_utf8(text), entries[0])
 
 
 def field_text(fields: Column, name: str) -> Column:

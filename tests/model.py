@@ -39,6 +39,10 @@ PROCESS = {"timestamp": "s", "process_pid": "s", "process_md5": "s", "process_na
 HOST_INFO = {"hostname": "s", "user": "s", "ip": "s", "host_id": "s", "event_timestamp": "s"}
 
 
+class _Number(str):
+    """A JSON number as it is written."""
+
+
 class _Pairs(list):
     """Fields of one JSON object, in order, repeats kept."""
 
@@ -58,7 +62,7 @@ def parse_object(value: bytes | None):
     if text.startswith("﻿"):
         return None
     try:
-        pairs = json.loads(text, object_pairs_hook=_Pairs, parse_constant=_no_constants)
+        pairs = json.loads(text, object_pairs_hook=_Pairs, parse_constant=_no_constants, parse_float=_Number)
     except (ValueError, RecursionError):
         return None
     if not isinstance(pairs, _Pairs):
@@ -73,7 +77,7 @@ def _text(v):
         return "true" if v else "false"
     if isinstance(v, str):
         return v
-    if isinstance(v, (int, float)):
+    if isinstance(v, int):
         return json.dumps(v)
     if isinstance(v, _Pairs):
         v = dict(v)
@@ -114,7 +118,7 @@ def decode_value(value, schema):
     for name, kind in schema.items():
         t = _text(last.get(name))
         if kind == "i":
-            if isinstance(last.get(name), float):
+            if isinstance(last.get(name), _Number):
                 t = None
             out[name] = to_int(t)
         else:

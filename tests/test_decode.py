@@ -27,6 +27,13 @@ PAYLOADS = [
     b'\xef\xbb\xbf{"computer_name": "bom"}',
     b'{"computer_name": "bad \xff utf8"}',
     b'{"computer_name": "x"} trailing',
+    b'{"md5": 1.50, "path": 1E5, "type": -0.10, "process_guid": "v: 2.50", "cb_server": 0.12345678901234567890}',
+    b'{"path": "C:\\\\lib\\\\1.50", "pid": 3.0, "md5": 12345678901234567890}',
+    b'{"a":1} {"b":2}',
+    b'{"a":1} x}',
+    b'{"a":1}}',
+    b'{"a":1}, {"b":2}',
+    b'{"a":01.5}',
     None,
 ]
 
@@ -63,7 +70,7 @@ def test_accepted_plus_rejects_is_input(spark):
     accepted = decode(log, MODULELOAD).count()
     rejected = rejects(log).count()
     assert accepted + rejected == len(PAYLOADS)
-    assert accepted == 6
+    assert accepted == 8
 
 
 def test_tombstones_are_not_rejects(spark):

@@ -20,12 +20,15 @@ QUEUE = "queue_messages"
 UPLOADS = "upload_lines"
 SERVING_STORE = "modload_store"
 ASSETS = "asset_registry"
+# Session setting: the number of tasks to deal each log's records to before
+# decoding. Set it for logs of one large row group each; unset, scans stay as they are.
+SPREAD_LOGS = "spark.eventweave.spreadLogs"
 LOGS = [INGRESS, MODLOAD, OSINFO, HOSTINFO]
 
 
 def log(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A log table of ``folder`` in the log layout."""
-    return read_log(spark, table_path(folder, name))
+    """A log table of ``folder`` in the log layout, spread over tasks if the session asks for it."""
+    return read_log(spark, table_path(folder, name), int(spark.conf.get(SPREAD_LOGS, "0")))
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

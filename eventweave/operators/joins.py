@@ -4,13 +4,14 @@ Both joins here are inner equi-joins on a key with a condition on record time.
 Neither lets one busy key gather in one task:
 
 * :func:`lookup_join` turns each table version into a validity interval,
-  ordering versions within ``(key, time bucket)`` rather than per key. A
-  version table proven small by a row count is broadcast; a larger one is
-  shuffled on ``(key, time bucket)`` so a busy key spreads over its buckets,
-  and adaptive execution splits what is still skewed.
-* :func:`interval_join` adds a time bucket as wide as the bound to the join
-  key and copies each row of one side into the neighbouring buckets, so pairs
-  are only formed within reach of each other.
+  ordering versions within ``(key, time bucket)`` rather than per key, and
+  joins on ``(key, time bucket)``, so a busy key spreads over its buckets.
+* :func:`interval_join` adds a time bucket twice as wide as the bound to the
+  join key and copies each row of one side into the buckets it can reach, at
+  most two, so pairs are only formed within reach of each other.
+
+Adaptive execution chooses by measured bytes whether a side is broadcast, and
+splits what is still skewed.
 """
 
 from __future__ import annotations
@@ -25,9 +26,6 @@ from eventweave.schemas import RECORD_ORDER, ROWTIME
 _MICROS_PER_SECOND = 1_000_000
 DAY_SECONDS = 86_400
 
-# Largest version table sent whole to every task, in rows.
-BROADCAST_MAX_ROWS = 200_000
-
 
 def _micros(c: str | Column) -> Column:
     return F.unix_micros(F.col(c) if isinstance(c, str) else c)
@@ -37,17 +35,12 @@ def _bucket(micros: Column, width_us: int) -> Column:
     return F.floor(micros / F.lit(width_us)).cast("long")
 
 
-def has_at_most(df: DataFrame, rows: int) -> bool:
-    """Measures whether ``df`` holds at most ``rows`` rows (stops counting past it)."""
-    return df.limit(rows + 1).count() <= rows
-
-
 def validity_intervals(
     versions: DataFrame,
     keys: Sequence[str],
     time_col: str = ROWTIME,
     order: Sequence[str] = RECORD_ORDER,
-    bucket_seconds: int | None = DAY_SECONDS,
+    bucket_seconds: int = DAY_SECONDS,
 ) -> DataFrame:
     """Adds ``_valid_to``: the record time of the key's next version, NULL for the newest.
 
@@ -60,15 +53,9 @@ def validity_intervals(
     ``(key, time bucket)``, and the last version of a bucket ends where the
     key's next non-empty bucket begins. That hand-over uses a table of one row
     per key and bucket, which stays small however many versions a key has.
-    With ``bucket_seconds=None`` versions are ordered per key in one step,
-    for version tables already known to be small.
     """
     keys = list(keys)
-    if bucket_seconds is None:
-        w = Window.partitionBy(*keys).orderBy(*order)
-        return versions.withColumn("_valid_to", F.lead(F.col(time_col)).over(w))
-    width = bucket_seconds * _MICROS_PER_SECOND
-    v = versions.withColumn("_vb", _bucket(_micros(time_col), width))
+    v = versions.withColumn("_vb", _bucket(_micros(time_col), bucket_seconds * _MICROS_PER_SECOND))
     in_bucket = Window.partitionBy(*keys, "_vb").orderBy(*order)
     v = v.withColumn("_valid_to", F.lead(F.col(time_col)).over(in_bucket))
     starts = v.groupBy(*keys, "_vb").agg(F.min(time_col).alias("_vb_start"))
@@ -87,11 +74,11 @@ def lookup_join(
     versions: DataFrame,
     keys: Sequence[str],
     *,
+    until: Column | None = None,
     time_col: str = ROWTIME,
     version_time_col: str = ROWTIME,
     order: Sequence[str] = RECORD_ORDER,
     bucket_seconds: int = DAY_SECONDS,
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Gives each event the version of its key that was newest at the event's time.
 
@@ -101,59 +88,46 @@ def lookup_join(
     never match. ``versions`` holds the key columns, its ordering columns and the
     columns to attach, which must not clash with event columns except the keys.
 
+    ``until`` is a time that no event exceeds, such as the newest record time of
+    the events' log (see :func:`newest_time`); by default the events are read
+    once more to find it.
+
     Returns the event columns followed by the version's non-key columns,
     without the version's ordering columns.
 
-    Plan: versions become validity intervals. When a row count proves the
-    intervals small, they are broadcast and each event checks only the few
-    intervals of its own key. Otherwise both sides are shuffled: closed
-    intervals are cut into time buckets and joined on ``(key, bucket)``, so a
-    busy key spreads over its buckets, and each key's newest, still open
-    version is joined on the key alone, where adaptive execution splits a
-    skewed key's events over several tasks against the one version row.
+    Plan: versions become validity intervals, each key's newest one ending at
+    ``until``. Intervals are cut into time buckets and joined on
+    ``(key, bucket)``, so a busy key spreads over its buckets.
     """
     keys = list(keys)
     order = list(order)
     width = bucket_seconds * _MICROS_PER_SECOND
     payload = [c for c in versions.columns if c not in keys and c not in order and c != version_time_col]
+    until = newest_time(events, time_col) if until is None else until
 
     live = versions
     for k in keys:
         live = live.where(F.col(k).isNotNull())
-    # A bound on the versions bounds the intervals; counting before the
-    # ordering step lets the count stop early instead of sorting every version.
-    # Versions known to be small are ordered per key in one step.
-    small = has_at_most(live, broadcast_max_rows)
-    ordering_buckets = None if small else bucket_seconds
-    intervals = validity_intervals(live, keys, version_time_col, order, ordering_buckets).select(
+    intervals = validity_intervals(live, keys, version_time_col, order, bucket_seconds).select(
         *keys,
         _micros(version_time_col).alias("_from_us"),
-        _micros("_valid_to").alias("_to_us"),
+        F.coalesce(_micros("_valid_to"), _micros(until) + F.lit(1)).alias("_to_us"),
         *payload,
-    ).where(F.col("_to_us").isNull() | (F.col("_to_us") > F.col("_from_us")))
-
-    probe = events.withColumn("_t_us", _micros(time_col))
-
-    def attach(e: DataFrame, v: DataFrame, extra: list[str]) -> DataFrame:
-        e, v = e.alias("_e"), v.alias("_v")
-        cond = [F.col(f"_e.{k}") == F.col(f"_v.{k}") for k in keys + extra]
-        cond += [
-            F.col("_e._t_us") >= F.col("_v._from_us"),
-            F.col("_v._to_us").isNull() | (F.col("_e._t_us") < F.col("_v._to_us")),
-        ]
-        joined = e.join(v, on=cond, how="inner")
-        return joined.select(*[F.col(f"_e.{c}") for c in events.columns], *[F.col(f"_v.{c}") for c in payload])
-
-    if small:
-        return attach(probe, F.broadcast(intervals), [])
-
-    closed = intervals.where(F.col("_to_us").isNotNull()).withColumn(
+    ).where(F.col("_to_us") > F.col("_from_us"))
+    v = intervals.withColumn(
         "_bucket",
         F.explode(F.sequence(_bucket(F.col("_from_us"), width), _bucket(F.col("_to_us") - F.lit(1), width))),
-    )
-    open_ = intervals.where(F.col("_to_us").isNull())
-    bucketed_probe = probe.withColumn("_bucket", _bucket(F.col("_t_us"), width))
-    return attach(bucketed_probe, closed, ["_bucket"]).unionByName(attach(probe, open_, []))
+    ).alias("_v")
+    e = events.withColumn("_t_us", _micros(time_col)).withColumn("_bucket", _bucket(F.col("_t_us"), width)).alias("_e")
+    cond = [F.col(f"_e.{k}") == F.col(f"_v.{k}") for k in [*keys, "_bucket"]]
+    cond += [F.col("_e._t_us") >= F.col("_v._from_us"), F.col("_e._t_us") < F.col("_v._to_us")]
+    joined = e.join(v, on=cond, how="inner")
+    return joined.select(*[F.col(f"_e.{c}") for c in events.columns], *[F.col(f"_v.{c}") for c in payload])
+
+
+def newest_time(rows: DataFrame, time_col: str = "timestamp") -> Column:
+    """The largest ``time_col`` of ``rows`` as a scalar subquery, which reads that column alone."""
+    return rows.agg(F.max(time_col)).scalar()
 
 
 def snapshot_join(events: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -178,16 +152,15 @@ def interval_join(
     the two inputs must not share other column names. ``pair_time`` names an
     added column holding the later of the two record times.
 
-    The left side, usually the smaller, is copied into three buckets of width
-    ``within_seconds``; each right row lands in one, so each pair is formed once.
+    Buckets are ``2 * within_seconds`` wide. The left side, usually the smaller,
+    is copied into the one or two buckets that its bound touches; each right row
+    lands in one, so each pair is formed once.
     """
     width = within_seconds * _MICROS_PER_SECOND
     l_us, r_us = "_l_us", "_r_us"
-    lb = (
-        left.withColumn(l_us, _micros(left_time))
-        .withColumn("_l_bucket", F.explode(F.array(*[_bucket(F.col(l_us), width) + F.lit(d) for d in (-1, 0, 1)])))
-    )
-    rb = right.withColumn(r_us, _micros(right_time)).withColumn("_r_bucket", _bucket(F.col(r_us), width))
+    first, last = (_bucket(F.col(l_us) + F.lit(reach), 2 * width) for reach in (-width, width))
+    lb = left.withColumn(l_us, _micros(left_time)).withColumn("_l_bucket", F.explode(F.sequence(first, last)))
+    rb = right.withColumn(r_us, _micros(right_time)).withColumn("_r_bucket", _bucket(F.col(r_us), 2 * width))
     cond = [lb[lk] == rb[rk] for lk, rk in keys]
     cond += [
         lb["_l_bucket"] == rb["_r_bucket"],

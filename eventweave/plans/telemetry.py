@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventweave.operators.joins import interval_join, lookup_join
+from eventweave.operators.joins import interval_join, lookup_join, newest_time
 from eventweave.operators.project import require
 from eventweave.operators.tables import latest_by_key
 from eventweave.schemas import MODULELOAD, OSINFO, PROCSTART, RECORD_ORDER
@@ -68,16 +68,16 @@ def host_table(osinfo: DataFrame) -> DataFrame:
     return table.select(*[f.name for f in OSINFO.fields], "_rowtime")
 
 
-def _enrich(events: DataFrame, versions: DataFrame, facts: list[str]) -> DataFrame:
-    """Attaches ``facts`` of the host version current at each event's record time."""
+def _enrich(events: DataFrame, log: DataFrame, versions: DataFrame, facts: list[str]) -> DataFrame:
+    """Attaches ``facts`` of the host version current at the record time of each event of ``log``."""
     v = versions.select(HOST, *RECORD_ORDER, *facts)
-    return lookup_join(events, v, [HOST])
+    return lookup_join(events, v, [HOST], until=newest_time(log))
 
 
 def enriched_starts(ingress: DataFrame, osinfo: DataFrame, facts=("ip_address", "caption", "version", "agent_id")) -> DataFrame:
     """Process starts with host facts as of their record time, record columns kept."""
     starts = procstarts(ingress).drop("_rowkey")
-    return _enrich(starts, host_versions(osinfo), list(facts))
+    return _enrich(starts, ingress, host_versions(osinfo), list(facts))
 
 
 def procstart_enriched(ingress: DataFrame, osinfo: DataFrame) -> DataFrame:
@@ -216,7 +216,7 @@ def same_process_pairs(host_level: DataFrame) -> DataFrame:
 def loads_with_host_facts(modload: DataFrame, osinfo: DataFrame) -> DataFrame:
     """Module loads with the host facts current at their record time."""
     loads = module_loads(modload).select(HOST, "process_guid", "md5", "timestamp", *RECORD_ORDER)
-    e = _enrich(loads, host_versions(osinfo), ["ip_address", "agent_id", "caption", "version"])
+    e = _enrich(loads, modload, host_versions(osinfo), ["ip_address", "agent_id", "caption", "version"])
     return e.select(
         HOST, "process_guid", "md5", F.col("timestamp").alias("ts_modload"),
         "ip_address", "agent_id", "caption", "version",

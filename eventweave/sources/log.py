@@ -16,20 +16,15 @@ from pyspark.sql import functions as F
 from eventweave.schemas import LOG_COLUMNS, LOG_SCHEMA
 
 
-def read_log(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+def read_log(spark: SparkSession, path: str, spread_over: int | None = None) -> DataFrame:
     """Reads a log folder (or file) as a batch DataFrame in the log layout.
 
     Decoding JSON is the CPU-heavy step of every job, and it runs in the scan's
-    tasks. A log stored in few large row groups yields fewer input splits than
-    the cluster has cores; such a log is spread round-robin over
-    ``min_partitions`` tasks (default: the default parallelism). Large logs
-    have far more splits than that and are read without a shuffle.
+    tasks. A log stored as one large row group is one task; ``spread_over``
+    deals its records to that many tasks first, at the price of a shuffle.
     """
     log = spark.read.schema(LOG_SCHEMA).parquet(path).select(*LOG_COLUMNS)
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if log.rdd.getNumPartitions() < target:
-        log = log.repartition(target)
-    return log
+    return log.repartition(spread_over) if spread_over else log
 
 
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -37,12 +37,12 @@ def brute_lookup(events, versions):
 
 
 @settings(max_examples=12, deadline=None)
-@given(st.lists(record, max_size=25), st.lists(record, max_size=12), st.booleans())
-def test_lookup_join(spark, events, versions, shuffled):
+@given(st.lists(record, max_size=25), st.lists(record, max_size=12))
+def test_lookup_join(spark, events, versions):
     ev, vs = rows(events), rows(versions)
     e = spark.createDataFrame(ev, SCHEMA)
     v = spark.createDataFrame(vs, SCHEMA).withColumnRenamed("v", "fact")
-    got = lookup_join(e, v, ["k"], bucket_seconds=3600, broadcast_max_rows=0 if shuffled else 1000)
+    got = lookup_join(e, v, ["k"], bucket_seconds=3600)
     assert Counter((r["k"], r["_rowtime"], r["v"], r["fact"]) for r in got.collect()) == brute_lookup(ev, vs)
 
 
@@ -93,10 +93,9 @@ def brute_valid_to(versions):
 @settings(max_examples=12, deadline=None)
 @given(
     st.lists(st.tuples(st.sampled_from(KEYS[:4]), st.integers(0, 3000), st.integers(0, 1), st.integers(0, 50), st.integers(0, 9)), max_size=30, unique_by=lambda t: t[:4]),
-    st.sampled_from([3600, None]),
 )
-def test_validity_intervals(spark, versions, bucket_seconds):
+def test_validity_intervals(spark, versions):
     vs = rows(versions)
     v = spark.createDataFrame(vs, SCHEMA)
-    got = validity_intervals(v, ["k"], bucket_seconds=bucket_seconds)
+    got = validity_intervals(v, ["k"], bucket_seconds=3600)
     assert Counter((r["k"], r["_rowtime"], r["_partition"], r["_offset"], r["_valid_to"]) for r in got.collect()) == brute_valid_to(vs)

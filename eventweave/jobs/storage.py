@@ -160,7 +160,8 @@ def keyed_table_sink(spark: SparkSession, folder: str) -> DataFrame:
     return target.read().select(*payload)
 
 
-def _serving_rows(spark: SparkSession, folder: str) -> DataFrame:
+def serving_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched module loads of the logs with the record order that decides between rows of one key."""
     pairs = T.modload_pairs(log(spark, folder, INGRESS), log(spark, folder, MODLOAD), log(spark, folder, OSINFO))
     return T.modload_enriched_from_pairs(pairs, keep=PAIR_ORDER)
 
@@ -174,21 +175,21 @@ def store_enriched_loads(rows: DataFrame, target: KeyedTable) -> DataFrame:
 def sink_primary_key(spark: SparkSession, folder: str, key=(*SERVING_KEY, "mod_path")) -> DataFrame:
     """Enriched module loads keyed by a caller-given field list, first row kept."""
     target = KeyedTable(spark, new_folder(spark, "serving-by-key"), list(key))
-    return store_enriched_loads(_serving_rows(spark, folder), target)
+    return store_enriched_loads(serving_rows(spark, folder), target)
 
 
 def serving_table_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """The serving table rebuilt from the first offset of every log into an empty table."""
     target = KeyedTable(spark, new_folder(spark, "serving"), SERVING_KEY)
-    target.create(_serving_rows(spark, folder).drop(*PAIR_ORDER).schema)
-    out = store_enriched_loads(_serving_rows(spark, folder), target)
+    target.create(serving_rows(spark, folder).drop(*PAIR_ORDER).schema)
+    out = store_enriched_loads(serving_rows(spark, folder), target)
     out.createOrReplaceTempView("serving_table")
     return spark.sql("SELECT * FROM serving_table")
 
 
 def modload_to_table(spark: SparkSession, folder: str, target: KeyedTable) -> DataFrame:
     """Enriched module loads written into an existing serving table, stored rows kept."""
-    out = store_enriched_loads(_serving_rows(spark, folder), target)
+    out = store_enriched_loads(serving_rows(spark, folder), target)
     out.createOrReplaceTempView("serving_table")
     return spark.sql("SELECT * FROM serving_table")
 
@@ -196,7 +197,7 @@ def modload_to_table(spark: SparkSession, folder: str, target: KeyedTable) -> Da
 def modload_upsert(spark: SparkSession, folder: str, target: KeyedTable) -> DataFrame:
     """Enriched module loads upserted into the serving table, newest row winning."""
     assert target.on_conflict == "update"
-    return store_enriched_loads(_serving_rows(spark, folder), target)
+    return store_enriched_loads(serving_rows(spark, folder), target)
 
 
 def _payment_table(spark: SparkSession, folder: str, on_conflict: str) -> DataFrame:

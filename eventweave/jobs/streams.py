@@ -1,22 +1,28 @@
-"""Streaming jobs: each reads log folders as streams and runs to the end of them.
+"""Streaming jobs: each reads logs as streams and runs to the end of them.
 
-A job takes ``paths``, mapping each input table name to a log folder that a
-stream can read (new files are new records), runs its query with the
-``availableNow`` trigger and returns what the query wrote, read back. Progress
-and state go to a checkpoint below the session's checkpoint folder, so a job
-restarted on the same checkpoint resumes where it stopped.
+A job takes ``logs``, mapping each input table name to a stream in the log
+layout or to a log folder whose new files are new records. It runs its query
+with the ``availableNow`` trigger and returns what the query wrote, read back.
+
+``store`` names the folder that keeps a job's output and, beside it, its
+progress and state. A job called again with the same ``store`` resumes where it
+stopped and adds to the same output, and other jobs can read that output as a
+stream. Without ``store`` a run keeps its output in a new folder.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from eventweave.jobs.inputs import HOSTINFO, INGRESS, MODLOAD, OSINFO
+from eventweave.operators.project import rekey
+from eventweave.operators.tables import latest_by_key
 from eventweave.plans import payments as P
 from eventweave.plans import processes as PR
 from eventweave.plans import telemetry as T
@@ -24,77 +30,94 @@ from eventweave.schemas import PAYMENT_KEY, RECORD_ORDER
 from eventweave.session import new_folder
 from eventweave.sinks.avro import read_avro_stream
 from eventweave.sinks.keyed_table import KeyedTable
+from eventweave.sources.log import read_log_stream
 from eventweave.streaming import live
-from eventweave.streaming.runner import log_stream, run_to_end
+from eventweave.streaming.runner import ProgressLog, query_id, run_to_end, watermarked
 
 # Allowed lateness when replaying stored logs, wide enough for their disorder.
 REPLAY_LATENESS = "4 days"
+# Name of the stored stream of process starts keyed by host.
+PROCSTART_BY_HOST = "procstart_by_host"
+
+# Input table name to a stream in the log layout, or to a log folder.
+Logs = Mapping[str, "str | DataFrame"]
+
 
+def _stream(spark: SparkSession, logs: Logs, name: str, lateness: str | None = REPLAY_LATENESS) -> DataFrame:
+    source = logs[name]
+    return watermarked(read_log_stream(spark, source) if isinstance(source, str) else source, lateness)
 
-def _stream(spark: SparkSession, paths: Mapping[str, str], name: str, lateness: str | None = REPLAY_LATENESS) -> DataFrame:
-    return log_stream(spark, paths[name], lateness=lateness, max_files_per_trigger=1)
 
+def _store(spark: SparkSession, store: str | None) -> str:
+    return store.rstrip("/") if store else new_folder(spark, "live")
 
-def run_and_read(stream: DataFrame, name: str) -> DataFrame:
-    """Runs ``stream`` to the end into a new Parquet folder and reads the folder."""
-    spark = stream.sparkSession
-    out = new_folder(spark, name)
-    run_to_end(stream, checkpoint=new_folder(spark, f"{name}-checkpoint"), path=out)
-    return spark.read.schema(stream.schema).parquet(out)
 
+def run_and_read(stream: DataFrame, name: str, store: str | None = None) -> DataFrame:
+    """Runs ``stream`` to the end into the Parquet folder ``name`` of ``store`` and reads the folder."""
+    store = _store(stream.sparkSession, store)
+    run_to_end(stream, checkpoint=f"{store}/{name}-checkpoint", path=f"{store}/{name}")
+    return stream.sparkSession.read.schema(stream.schema).parquet(f"{store}/{name}")
 
-def procstart_enriched_stream(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+
+def procstart_enriched_stream(spark: SparkSession, logs: Logs, store: str | None = None) -> DataFrame:
     """Live process starts enriched with the host facts current at their time."""
-    s = live.live_procstart_enriched(_stream(spark, paths, INGRESS), _stream(spark, paths, OSINFO))
-    return run_and_read(s, "procstart-enriched")
+    s = live.live_procstart_enriched(_stream(spark, logs, INGRESS), _stream(spark, logs, OSINFO))
+    return run_and_read(s, "procstart-enriched", store)
 
 
-def stateful_lookup(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def stateful_lookup(spark: SparkSession, logs: Logs, store: str | None = None) -> DataFrame:
     """Live module loads with the host facts current at their time."""
-    s = live.live_loads_with_host_facts(_stream(spark, paths, MODLOAD), _stream(spark, paths, OSINFO))
-    return run_and_read(s, "loads-with-hosts")
+    s = live.live_loads_with_host_facts(_stream(spark, logs, MODLOAD), _stream(spark, logs, OSINFO))
+    return run_and_read(s, "loads-with-hosts", store)
 
 
-def enriched_process_stream(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def enriched_process_stream(spark: SparkSession, logs: Logs, store: str | None = None) -> DataFrame:
     """Live process events with their host's user and address."""
-    s = live.live_enriched_process(_stream(spark, paths, INGRESS), _stream(spark, paths, HOSTINFO))
-    return run_and_read(s, "enriched-process")
+    s = live.live_enriched_process(_stream(spark, logs, INGRESS), _stream(spark, logs, HOSTINFO))
+    return run_and_read(s, "enriched-process", store)
 
 
-def _live_inputs(spark: SparkSession, paths: Mapping[str, str], lateness: str = REPLAY_LATENESS):
+def _live_inputs(spark: SparkSession, logs: Logs, lateness: str = REPLAY_LATENESS):
     return (
-        _stream(spark, paths, INGRESS, lateness),
-        _stream(spark, paths, MODLOAD, lateness),
-        _stream(spark, paths, OSINFO, lateness),
+        _stream(spark, logs, INGRESS, lateness),
+        _stream(spark, logs, MODLOAD, lateness),
+        _stream(spark, logs, OSINFO, lateness),
     )
 
 
-def modload_enriched_stream(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def modload_enriched_stream(spark: SparkSession, logs: Logs, store: str | None = None) -> DataFrame:
     """Live module loads paired with live enriched process starts."""
-    return run_and_read(live.live_modload_enriched(*_live_inputs(spark, paths)), "modload-enriched")
+    return run_and_read(live.live_modload_enriched(*_live_inputs(spark, logs)), "modload-enriched", store)
 
 
-def modload_enriched_wide_stream(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def modload_enriched_wide_stream(spark: SparkSession, logs: Logs, store: str | None = None) -> DataFrame:
     """The 18-column enriched module-load records from live streams."""
-    return run_and_read(live.live_modload_enriched_wide(*_live_inputs(spark, paths)), "modload-wide")
+    return run_and_read(live.live_modload_enriched_wide(*_live_inputs(spark, logs)), "modload-wide", store)
 
 
-def stateful_interval_join(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def stateful_interval_join(spark: SparkSession, logs: Logs, store: str | None = None) -> DataFrame:
     """Live enriched starts and module loads of one host within two hours."""
-    return run_and_read(live.live_host_pairs(*_live_inputs(spark, paths)), "host-pairs")
+    return run_and_read(live.live_host_pairs(*_live_inputs(spark, logs)), "host-pairs", store)
 
 
-def late_data(spark: SparkSession, paths: Mapping[str, str], lateness: str = "10 minutes") -> DataFrame:
+def late_data(spark: SparkSession, logs: Logs, lateness: str = "10 minutes") -> DataFrame:
     """The live pairing under a short lateness, with the rows dropped as too late.
 
     Returns one row per stateful operator and micro-batch: rows dropped by the
     watermark, rows still held in state and rows emitted by the query.
     """
-    stream = live.live_modload_enriched(*_live_inputs(spark, paths, lateness))
-    out = new_folder(spark, "late-pairs")
-    query = run_to_end(stream, checkpoint=new_folder(spark, "late-pairs-checkpoint"), path=out)
+    stream = live.live_modload_enriched(*_live_inputs(spark, logs, lateness))
+    name = f"late-pairs-{uuid.uuid4().hex[:12]}"
+    progress_log = ProgressLog(name)
+    spark.streams.addListener(progress_log)
+    try:
+        store = _store(spark, None)
+        run_to_end(stream, checkpoint=f"{store}/late-pairs-checkpoint", path=f"{store}/late-pairs", name=name)
+        progress_log.ended.wait(timeout=60)
+    finally:
+        spark.streams.removeListener(progress_log)
     rows = []
-    for progress in query.recentProgress:
+    for progress in progress_log.batches:
         for i, op in enumerate(progress.get("stateOperators", [])):
             rows.append(
                 (
@@ -110,95 +133,94 @@ def late_data(spark: SparkSession, paths: Mapping[str, str], lateness: str = "10
     )
 
 
-def transactions_stream(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def transactions_stream(spark: SparkSession, logs: Logs, store: str | None = None) -> DataFrame:
     """Live payments split into currency sign and decimal value; no state."""
-    return run_and_read(P.transactions(_stream(spark, paths, INGRESS, None)), "transactions")
+    return run_and_read(P.transactions(_stream(spark, logs, INGRESS, None)), "transactions", store)
 
 
-def process_events_stream(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def process_events_stream(spark: SparkSession, logs: Logs, store: str | None = None) -> DataFrame:
     """Live process events with file extension and integer pid; no state."""
-    return run_and_read(PR.process_events(_stream(spark, paths, INGRESS, None)), "process-events")
+    return run_and_read(PR.process_events(_stream(spark, logs, INGRESS, None)), "process-events", store)
 
 
-def derived_stream(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def derived_stream(spark: SparkSession, logs: Logs, store: str | None = None) -> DataFrame:
     """Host-keyed process starts kept as a stored stream, then read as a stream."""
-    starts = T.procstarts(_stream(spark, paths, INGRESS, None)).withColumn("_rowkey", F.col("computer_name"))
-    stored = new_folder(spark, "procstart-by-host")
-    run_to_end(starts, checkpoint=new_folder(spark, "procstart-by-host-checkpoint"), path=stored)
-    reader = spark.readStream.schema(starts.schema).parquet(stored)
-    return run_and_read(reader, "procstart-by-host-copy")
+    starts = rekey(T.procstarts(_stream(spark, logs, INGRESS, None)), T.HOST)
+    store = _store(spark, store)
+    run_and_read(starts, PROCSTART_BY_HOST, store)
+    reader = spark.readStream.schema(starts.schema).parquet(f"{store}/{PROCSTART_BY_HOST}")
+    return run_and_read(reader, f"{PROCSTART_BY_HOST}-copy", store)
 
 
 def push_query(
     spark: SparkSession,
-    paths: Mapping[str, str],
+    logs: Logs,
     callback: Callable[[DataFrame, int], None] | None = None,
+    store: str | None = None,
 ) -> DataFrame:
     """Hands every new split-payment row to ``callback``, micro-batch by micro-batch.
 
     Without a callback the rows are kept in a folder, one sub-folder per
     micro-batch, which a replayed batch overwrites; the folder is returned.
     """
-    stream = P.transactions(_stream(spark, paths, INGRESS, None))
-    out = new_folder(spark, "pushed")
+    stream = P.transactions(_stream(spark, logs, INGRESS, None))
+    store = _store(spark, store)
+    out = f"{store}/pushed"
 
     def keep(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-    run_to_end(stream, checkpoint=new_folder(spark, "pushed-checkpoint"), foreach_batch=callback or keep)
+    run_to_end(stream, checkpoint=f"{store}/pushed-checkpoint", foreach_batch=callback or keep)
     if callback is not None:
         return spark.createDataFrame([], stream.schema)
     return spark.read.schema(stream.schema).parquet(out).select(*P.TRANSACTION_COLUMNS)
 
 
-def table_changelog(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def table_changelog(spark: SparkSession, logs: Logs, store: str | None = None) -> DataFrame:
     """The latest-per-host table kept live; returns the last change emitted per host.
 
     Each micro-batch emits one row per host it touched (update mode). The
     changes are kept by micro-batch; the newest change per host is the table.
     """
-    changes = live.host_changelog(_stream(spark, paths, OSINFO))
-    out = new_folder(spark, "host-changes")
+    changes = live.host_changelog(_stream(spark, logs, OSINFO))
+    store = _store(spark, store)
+    out = f"{store}/host-changes"
 
     def keep(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-
-    run_to_end(changes, checkpoint=new_folder(spark, "host-changes-checkpoint"), foreach_batch=keep, output_mode="update")
-    schema = StructType(changes.schema.fields).add("_batch", IntegerType())
-    emitted = spark.read.schema(schema).parquet(out)
-    cols = T.host_table_columns()
-    last = emitted.groupBy(T.HOST).agg(
-        F.max_by(F.struct(*[c for c in cols if c != T.HOST]), F.col("_batch")).alias("_row")
-    )
-    return last.select(*[F.col(T.HOST) if c == T.HOST else F.col(f"_row.{c}").alias(c) for c in cols])
+        batch.write.mode("overwrite").parquet(f"{out}/_batch={batch_id}")
+
+    run_to_end(changes, checkpoint=f"{store}/host-changes-checkpoint", foreach_batch=keep, output_mode="update")
+    emitted = spark.read.schema(StructType(changes.schema.fields + [StructField("_batch", LongType())])).parquet(out)
+    return latest_by_key(emitted, [T.HOST], order=["_batch"], columns=T.host_table_columns()).select(*T.host_table_columns())
 
 
-def topic_fan_out(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def topic_fan_out(spark: SparkSession, logs: Logs, store: str | None = None) -> DataFrame:
     """Three typed streams over one topic, each with its own query and checkpoint."""
-    ingress = _stream(spark, paths, INGRESS, None)
+    ingress = _stream(spark, logs, INGRESS, None)
     members = {
         "procstart": T.procstarts(ingress),
         "transaction": P.payment_records(ingress),
         "process": PR.process_records(ingress),
     }
+    store = _store(spark, store)
     outs = []
     for name, stream in members.items():
         rows = stream.select(F.lit(name).alias("stream"), F.col("_partition").alias("partition"), F.col("_offset").alias("offset"))
-        outs.append(run_and_read(rows, f"fan-out-{name}"))
+        outs.append(run_and_read(rows, f"fan-out-{name}", store))
     return outs[0].unionByName(outs[1]).unionByName(outs[2])
 
 
-def payments_to_table_live(spark: SparkSession, paths: Mapping[str, str], target: KeyedTable, stop_after_batches: int | None = None, checkpoint: str | None = None) -> str:
+def payments_to_table_live(spark: SparkSession, logs: Logs, target: KeyedTable, stop_after_batches: int | None = None, checkpoint: str | None = None) -> str:
     """Streams split payments into a keyed table; returns the checkpoint used.
 
     With ``stop_after_batches`` the query is stopped once that many
     micro-batches have committed, as an interrupted run would be.
     """
-    rows = P.transactions(_stream(spark, paths, INGRESS, None), keep=list(RECORD_ORDER))
+    rows = P.transactions(_stream(spark, logs, INGRESS, None), keep=list(RECORD_ORDER))
     checkpoint = checkpoint or new_folder(spark, "payments-checkpoint")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        target.write(batch, order=RECORD_ORDER, batch_id=batch_id)
+        target.write(batch, order=RECORD_ORDER, batch=f"{query_id(batch)}-{batch_id}")
 
     _run_maybe_interrupted(rows, checkpoint, write, stop_after_batches)
     return checkpoint
@@ -217,26 +239,28 @@ def _run_maybe_interrupted(stream: DataFrame, checkpoint: str, write, stop_after
     while query.isActive and len(query.recentProgress) < stop_after_batches:
         time.sleep(0.2)
     query.stop()
+    if query.exception() is not None:
+        raise query.exception()
 
 
-def resume_from_checkpoint(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def resume_from_checkpoint(spark: SparkSession, logs: Logs) -> DataFrame:
     """The keyed payment table streamed, stopped after one micro-batch and resumed."""
     target = KeyedTable(spark, new_folder(spark, "payments"), PAYMENT_KEY)
-    checkpoint = payments_to_table_live(spark, paths, target, stop_after_batches=1)
-    payments_to_table_live(spark, paths, target, checkpoint=checkpoint)
+    checkpoint = payments_to_table_live(spark, logs, target, stop_after_batches=1)
+    payments_to_table_live(spark, logs, target, checkpoint=checkpoint)
     return target.read().select(*P.TRANSACTION_COLUMNS)
 
 
 PAIR_ORDER = ["m__rowtime", "m__partition", "m__offset", "p__rowtime", "p__partition", "p__offset"]
 
 
-def serving_table_live(spark: SparkSession, paths: Mapping[str, str], target: KeyedTable, stop_after_batches: int | None = None, checkpoint: str | None = None) -> str:
+def serving_table_live(spark: SparkSession, logs: Logs, target: KeyedTable, stop_after_batches: int | None = None, checkpoint: str | None = None) -> str:
     """Streams enriched module loads into the serving table; returns the checkpoint."""
-    rows = live.live_modload_enriched(*_live_inputs(spark, paths), keep=PAIR_ORDER)
+    rows = live.live_modload_enriched(*_live_inputs(spark, logs), keep=PAIR_ORDER)
     checkpoint = checkpoint or new_folder(spark, "serving-checkpoint")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        target.write(batch, order=PAIR_ORDER, batch_id=batch_id)
+        target.write(batch, order=PAIR_ORDER, batch=f"{query_id(batch)}-{batch_id}")
 
     _run_maybe_interrupted(rows, checkpoint, write, stop_after_batches)
     return checkpoint

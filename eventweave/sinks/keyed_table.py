@@ -3,7 +3,7 @@
 Layout of a table folder::
 
     _schema/    declared schema as JSON text (key columns first, not nullable)
-    _current/   name of the data folder readers use
+    _current/   names of data folders, numbered; readers use the last
     data-<id>/  Parquet files of the table
     _rejects/   rows refused because a key part was NULL
 
@@ -83,9 +83,19 @@ class KeyedTable:
         return rows[0][0] if rows else None
 
     def _write_text(self, name: str, text: str) -> None:
-        self.spark.createDataFrame([(text,)], "value STRING").coalesce(1).write.mode("overwrite").text(
-            f"{self.path}/{name}"
-        )
+        self.spark.createDataFrame([(text,)], "value STRING").coalesce(1).write.mode("append").text(f"{self.path}/{name}")
+
+    def _current(self) -> tuple[int, str]:
+        """Number and name of the data folder in use.
+
+        Each switch adds a line and removes none, so readers always find one.
+        """
+        newest = self.spark.read.text(f"{self.path}/_current").agg(F.max("value")).first()[0]
+        number, data = newest.split(" ")
+        return int(number), data
+
+    def _switch_to(self, data: str, number: int) -> None:
+        self._write_text("_current", f"{number:012d} {data}")
 
     def schema(self) -> StructType | None:
         """The declared schema, or None when the table does not exist."""
@@ -110,8 +120,8 @@ class KeyedTable:
         schema = self.table_schema_for(rows_schema)
         data = f"data-{uuid.uuid4().hex[:12]}"
         self.spark.createDataFrame([], schema).write.parquet(f"{self.path}/{data}")
+        self._switch_to(data, 0)
         self._write_text("_schema", schema.json())
-        self._write_text("_current", data)
         return schema
 
     def create_from(self, rows: DataFrame) -> None:
@@ -120,7 +130,7 @@ class KeyedTable:
         rows.select(*schema.fieldNames()).write.mode("append").parquet(self._data())
 
     def _data(self) -> str:
-        return f"{self.path}/{self._read_text('_current')}"
+        return f"{self.path}/{self._current()[1]}"
 
     def check(self, rows_schema: StructType) -> StructType:
         """The table schema; raises :class:`SchemaMismatch` when ``rows`` differ."""
@@ -145,19 +155,19 @@ class KeyedTable:
     def rejects(self) -> DataFrame:
         """Rows refused because a key part was NULL, as JSON text with a reason."""
         try:
-            return self.spark.read.parquet(f"{self.path}/_rejects")
+            return self.spark.read.option("recursiveFileLookup", "true").parquet(f"{self.path}/_rejects")
         except AnalysisException:
             return self.spark.createDataFrame([], "reason STRING, row STRING")
 
     # -- writing ----------------------------------------------------------
 
-    def write(self, rows: DataFrame, order: Sequence[str] = (), batch_id: int | None = None) -> None:
+    def write(self, rows: DataFrame, order: Sequence[str] = (), batch: str | None = None) -> None:
         """Writes ``rows`` under the conflict rule; creates the table if needed.
 
         ``order`` ranks rows that share a key (first wins for ``'ignore'``,
         last for ``'update'``); its columns are not stored. Rows with a NULL
-        key part go to the rejects folder. ``batch_id`` names the rejects of a
-        micro-batch so that a replayed batch replaces them.
+        key part go to the rejects folder. ``batch`` names a micro-batch, unlike
+        those of any other query, so that a replayed one replaces its rejects.
         """
         order = list(order)
         payload = [c for c in rows.columns if c not in order]
@@ -172,20 +182,20 @@ class KeyedTable:
         # of running their plan twice. Lost blocks are recomputed from lineage.
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self._write_rows(rows, payload, order, cols, batch_id)
+            self._write_rows(rows, payload, order, cols, batch)
         finally:
             rows.unpersist()
 
-    def _write_rows(self, rows: DataFrame, payload: list[str], order: list[str], cols: list[str], batch_id: int | None) -> None:
+    def _write_rows(self, rows: DataFrame, payload: list[str], order: list[str], cols: list[str], batch: str | None) -> None:
         any_null = null_key(self.key)
         bad = rows.where(any_null).select(
             F.lit("NULL key part").alias("reason"), F.to_json(F.struct(*payload)).alias("row")
         )
         reject_path = f"{self.path}/_rejects"
-        if batch_id is None:
+        if batch is None:
             bad.write.mode("append").parquet(reject_path)
         else:
-            bad.write.mode("overwrite").parquet(f"{reject_path}/batch={batch_id}")
+            bad.write.mode("overwrite").parquet(f"{reject_path}/batch={batch}")
 
         good = rows.where(~any_null)
         if order:
@@ -202,7 +212,7 @@ class KeyedTable:
             kept = current.join(fresh.select(*self.key), on=self.key, how="left_anti")
             data = f"data-{uuid.uuid4().hex[:12]}"
             kept.select(*cols).unionByName(fresh).write.parquet(f"{self.path}/{data}")
-            self._write_text("_current", data)
+            self._switch_to(data, self._current()[0] + 1)
 
     def columns_report(self) -> DataFrame:
         """One row per column: position, name, Spark type name, key flag, nullability."""

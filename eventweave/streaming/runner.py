@@ -11,12 +11,14 @@ observation, so the later decoding filters cannot bypass the watermark.
 
 from __future__ import annotations
 
+import json
+import threading
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from eventweave.schemas import LOG_COLUMNS, LOG_SCHEMA
 
@@ -26,18 +28,13 @@ DEFAULT_LATENESS = "10 minutes"
 END_OF_REPLAY = "2100-01-01 00:00:00"
 
 
-def log_stream(
-    spark: SparkSession,
-    path: str,
-    *,
-    lateness: str | None = DEFAULT_LATENESS,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """A log folder as a stream, watermarked on the record time."""
-    reader = spark.readStream.schema(LOG_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(path).select(*LOG_COLUMNS)
+def watermarked(log: DataFrame, lateness: str | None = DEFAULT_LATENESS) -> DataFrame:
+    """A stream of log records, watermarked on the record time.
+
+    ``log`` is any stream in the log layout: a log folder (see
+    :func:`eventweave.sources.log.read_log_stream`) or a Kafka topic.
+    """
+    stream = log.select(*LOG_COLUMNS)
     if lateness:
         stream = stream.withWatermark("timestamp", lateness)
     return stream.observe(
@@ -64,6 +61,39 @@ def append_end_markers(spark: SparkSession, path: str, topic: str, count: int =
         marker.coalesce(1).write.mode("append").parquet(path)
 
 
+class ProgressLog(StreamingQueryListener):
+    """Keeps the progress of every micro-batch of the query called ``name``.
+
+    A query itself remembers only its latest micro-batches.
+    """
+
+    def __init__(self, name: str) -> None:
+        self.name = name
+        self.batches: list[dict] = []
+        self.run = None
+        self.ended = threading.Event()
+
+    def onQueryStarted(self, event) -> None:
+        if event.name == self.name:
+            self.run = event.runId
+
+    def onQueryProgress(self, event) -> None:
+        if event.progress.runId == self.run:
+            self.batches.append(json.loads(event.progress.json))
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        if event.runId == self.run:
+            self.ended.set()
+
+
+def query_id(batch: DataFrame) -> str:
+    """The id of the streaming query that hands over ``batch``; it lives in the checkpoint, so restarts keep it."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def run_to_end(
     stream: DataFrame,
     *,

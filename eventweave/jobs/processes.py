@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from eventweave.functions.text import byte_length, char_length, int32
 from eventweave.jobs.inputs import HOSTINFO, INGRESS, log
+from eventweave.jobs.storage import keyed_json_log
 from eventweave.operators.project import rekey
 from eventweave.operators.tables import with_deletes
 from eventweave.plans import processes as PR
 from eventweave.plans import telemetry as T
 from eventweave.schemas import HOST_INFO
+from eventweave.session import new_folder
+from eventweave.sinks.log_writer import write_log
 from eventweave.sources.decode import decode
+from eventweave.sources.log import read_log
 from eventweave.functions import json as J
 
 
@@ -54,11 +58,18 @@ def fn_len(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def rekey_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Process events keyed by host name, NULL host names kept."""
+def rekey_job(spark: SparkSession, folder: str, partitions: int = 8) -> DataFrame:
+    """Process events keyed by host name, NULL host names kept, stored as a log partitioned by that key."""
+    columns = ["hostname", "process_name", "old_key", "source_partition", "source_offset"]
     records = PR.process_records(log(spark, folder, INGRESS)).withColumnRenamed("_rowkey", "old_key")
-    keyed = rekey(records, "hostname")
-    return keyed.select("_rowkey", "hostname", "process_name", "old_key", "_partition", "_offset")
+    keyed = rekey(records, "hostname").withColumns({"source_partition": F.col("_partition"), "source_offset": F.col("_offset")})
+    out = new_folder(spark, "process_by_host")
+    write_log(keyed_json_log(keyed, "_rowkey", columns, topic="process_by_host", partitions=partitions), out)
+    stored = decode(read_log(spark, out), keyed.select(*columns).schema)
+    return stored.select(
+        "_rowkey", "hostname", "process_name", "old_key",
+        F.col("source_partition").alias("_partition"), F.col("source_offset").alias("_offset"),
+    )
 
 
 def select_star(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,9 +93,11 @@ def publish_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def processing_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Records of the four logs that do not decode, with the reason."""
-    return rejects(_all_logs(spark, folder))
+def processing_log(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Records of the four logs that do not decode, with the reason, appended to the rejects table ``store``."""
+    store = store or new_folder(spark, "processing-log")
+    rejects(_all_logs(spark, folder)).write.mode("append").parquet(store)
+    return spark.read.parquet(store)
 
 
 def envelope_unwrap(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,11 +105,27 @@ def envelope_unwrap(spark: SparkSession, folder: str) -> DataFrame:
     return queue.unwrap(table(spark, folder, QUEUE))
 
 
-def jsonl_load(spark: SparkSession, folder: str, topic: str = "osinfo_raw", load_time: str = BACKFILL_TIME) -> DataFrame:
-    """Uploaded JSON lines appended to a new log of ``topic``; returns the records."""
-    out = new_folder(spark, "jsonl")
-    write_log(lines_as_log(table(spark, folder, UPLOADS), topic=topic, load_time=load_time), out)
-    return read_log(spark, out)
+def jsonl_load(
+    spark: SparkSession, folder: str, topic: str = "osinfo_raw", load_time: str = BACKFILL_TIME, log_path: str | None = None
+) -> DataFrame:
+    """Uploaded JSON lines appended to the log of ``topic``; returns the appended records.
+
+    ``log_path`` is the log folder to append to. Its records stay as they are,
+    and new offsets start above them. By default the host log is copied to a new
+    folder first, because the input folder is only read.
+    """
+    if log_path is None:
+        log_path = new_folder(spark, topic)
+        write_log(log(spark, folder, OSINFO), log_path)
+    existing = read_log(spark, log_path)
+    lines = lines_as_log(
+        table(spark, folder, UPLOADS), topic=topic, load_time=load_time, base_offsets=next_offsets(existing)
+    )
+    # Positions are assigned once, in a stored copy, so that the log and the result agree.
+    loaded = new_folder(spark, "jsonl")
+    write_log(lines, loaded)
+    write_log(read_log(spark, loaded), log_path)
+    return read_log(spark, loaded)
 
 
 def inventory_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,9 +152,9 @@ def inventory_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def host_facts_to_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest host facts stored in a new table keyed by computer name."""
+    """Latest host facts stored in a table keyed by computer name; a later load replaces a host's facts."""
     rows = T.host_table(log(spark, folder, OSINFO)).drop("_rowtime")
-    target = KeyedTable(spark, new_folder(spark, "hosts"), ["computer_name"])
+    target = KeyedTable(spark, new_folder(spark, "hosts"), ["computer_name"], on_conflict="update")
     target.write(rows)
     return target.read()
 
@@ -226,43 +244,50 @@ def sink_auto_create(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payments_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
-    """Queue messages landed as a log, split as payments and stored by key."""
-    messages = table(spark, folder, QUEUE)
-    text = queue.payload_text(F.col("payload"), F.col("payload_encoding"))
+    """Queue messages landed as they came, split as payments and stored by key.
+
+    The landed log keeps each payload's bytes, base64 included, with the
+    encoding as the record key; reading the log restores the payload text.
+    """
+    messages = table(spark, folder, QUEUE).where(F.col("payload").isNotNull())
     landed = as_log(
-        messages.where(F.col("payload").isNotNull()).select(text.alias("payload"), "routing_key"),
-        key=None,
+        messages.select("payload", "payload_encoding"),
+        key=F.encode(F.col("payload_encoding"), "UTF-8"),
         value=F.encode(F.col("payload"), "UTF-8"),
         topic="ingress",
         timestamp=F.current_timestamp(),
         partition=F.lit(0),
-        order=["routing_key", "payload"],
+        order=["payload", "payload_encoding"],
     )
     log_path = new_folder(spark, "landed")
     write_log(landed, log_path)
-    rows = P.transactions(read_log(spark, log_path), keep=list(RECORD_ORDER))
+    text = queue.payload_text(F.col("value").cast("string"), F.col("key").cast("string"))
+    rows = P.transactions(read_log(spark, log_path).withColumn("value", text), keep=list(RECORD_ORDER))
     target = KeyedTable(spark, new_folder(spark, "payments"), PAYMENT_KEY)
     target.write(rows, order=RECORD_ORDER)
     return target.read().select(*P.TRANSACTION_COLUMNS)
 
 
 def json_sink(spark: SparkSession, folder: str, partitions: int = 8) -> DataFrame:
-    """Host-keyed process starts written back as a keyed JSON log."""
+    """Host-keyed process starts written back as a keyed JSON log of ``partitions`` log partitions."""
     rows = derived_rows(log(spark, folder, INGRESS))
     payload = [f.name for f in PROCSTART.fields]
-    key = F.col("_rowkey")
-    records = as_log(
+    out = new_folder(spark, "procstart_by_host")
+    write_log(keyed_json_log(rows, "_rowkey", payload, topic="procstart_by_host", partitions=partitions), out)
+    return read_log(spark, out)
+
+
+def keyed_json_log(rows: DataFrame, key: str, payload: list[str], *, topic: str, partitions: int) -> DataFrame:
+    """Decoded rows as log records keyed by ``key``, with ``payload`` as a JSON object."""
+    return as_log(
         rows,
-        key=F.encode(key, "UTF-8"),
+        key=F.encode(F.col(key), "UTF-8"),
         value=F.encode(json_value(payload), "UTF-8"),
-        topic="procstart_by_host",
+        topic=topic,
         timestamp=F.col("_rowtime"),
-        partition=key_partition(key, partitions),
+        partition=key_partition(F.col(key), partitions),
         order=list(RECORD_ORDER),
     )
-    out = new_folder(spark, "procstart_by_host")
-    write_log(records.repartition(partitions, "partition"), out)
-    return read_log(spark, out)
 
 
 def avro_transcode(spark: SparkSession, folder: str) -> DataFrame:

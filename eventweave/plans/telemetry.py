@@ -9,13 +9,13 @@ streaming queries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweave.operators.joins import interval_join, lookup_join, newest_time
 from eventweave.operators.project import require
 from eventweave.operators.tables import latest_by_key
-from eventweave.schemas import MODULELOAD, OSINFO, PROCSTART, RECORD_ORDER
+from eventweave.schemas import MODULELOAD, OSINFO, PROCSTART, RECORD_ORDER, ROWTIME
 from eventweave.sources.decode import decode
 
 HOST = "computer_name"
@@ -41,9 +41,9 @@ MODLOAD_WIDE_COLUMNS = [
 ]
 
 
-def procstarts(ingress: DataFrame) -> DataFrame:
+def procstarts(ingress: DataFrame, payload_time: str | None = None) -> DataFrame:
     """Process starts of the shared ingress log: procstart records with a host."""
-    return require(decode(ingress, PROCSTART), [HOST])
+    return require(decode(ingress, PROCSTART, payload_time=payload_time), [HOST])
 
 
 def module_loads(modload: DataFrame) -> DataFrame:
@@ -68,16 +68,22 @@ def host_table(osinfo: DataFrame) -> DataFrame:
     return table.select(*[f.name for f in OSINFO.fields], "_rowtime")
 
 
-def _enrich(events: DataFrame, log: DataFrame, versions: DataFrame, facts: list[str]) -> DataFrame:
-    """Attaches ``facts`` of the host version current at the record time of each event of ``log``."""
+def _enrich(events: DataFrame, until: Column, versions: DataFrame, facts: list[str]) -> DataFrame:
+    """Attaches ``facts`` of the host version current at each event's record time, none later than ``until``."""
     v = versions.select(HOST, *RECORD_ORDER, *facts)
-    return lookup_join(events, v, [HOST], until=newest_time(log))
+    return lookup_join(events, v, [HOST], until=until)
 
 
-def enriched_starts(ingress: DataFrame, osinfo: DataFrame, facts=("ip_address", "caption", "version", "agent_id")) -> DataFrame:
+def enriched_starts(
+    ingress: DataFrame,
+    osinfo: DataFrame,
+    facts=("ip_address", "caption", "version", "agent_id"),
+    payload_time: str | None = None,
+) -> DataFrame:
     """Process starts with host facts as of their record time, record columns kept."""
-    starts = procstarts(ingress).drop("_rowkey")
-    return _enrich(starts, ingress, host_versions(osinfo), list(facts))
+    starts = procstarts(ingress, payload_time).drop("_rowkey")
+    until = newest_time(starts, ROWTIME) if payload_time else newest_time(ingress)
+    return _enrich(starts, until, host_versions(osinfo), list(facts))
 
 
 def procstart_enriched(ingress: DataFrame, osinfo: DataFrame) -> DataFrame:
@@ -121,13 +127,20 @@ def _pairs(starts: DataFrame, loads: DataFrame, same_process: bool) -> DataFrame
     )
 
 
-def modload_pairs(ingress: DataFrame, modload: DataFrame, osinfo: DataFrame, facts=("ip_address", "caption", "version")) -> DataFrame:
+def modload_pairs(
+    ingress: DataFrame,
+    modload: DataFrame,
+    osinfo: DataFrame,
+    facts=("ip_address", "caption", "version"),
+    payload_time: str | None = None,
+) -> DataFrame:
     """Every (enriched start, module load) pair of one process within two hours.
 
     All record columns of both sides stay, prefixed ``p_`` and ``m_``, so
-    sinks can order pairs by either side's record position.
+    sinks can order pairs by either side's record position. ``payload_time``
+    names the field that gives process starts their record time, if not the log.
     """
-    starts = enriched_starts(ingress, osinfo, facts)
+    starts = enriched_starts(ingress, osinfo, facts, payload_time)
     loads = module_loads(modload).select(HOST, "process_guid", "md5", "path", "timestamp", *RECORD_ORDER)
     return _pairs(starts, loads, same_process=True)
 
@@ -216,7 +229,7 @@ def same_process_pairs(host_level: DataFrame) -> DataFrame:
 def loads_with_host_facts(modload: DataFrame, osinfo: DataFrame) -> DataFrame:
     """Module loads with the host facts current at their record time."""
     loads = module_loads(modload).select(HOST, "process_guid", "md5", "timestamp", *RECORD_ORDER)
-    e = _enrich(loads, modload, host_versions(osinfo), ["ip_address", "agent_id", "caption", "version"])
+    e = _enrich(loads, newest_time(modload), host_versions(osinfo), ["ip_address", "agent_id", "caption", "version"])
     return e.select(
         HOST, "process_guid", "md5", F.col("timestamp").alias("ts_modload"),
         "ip_address", "agent_id", "caption", "version",

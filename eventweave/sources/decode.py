@@ -22,7 +22,7 @@ from eventweave.sources.log import record_columns
 _FIELDS = "_fields"
 
 
-def decode(log: DataFrame, schema: StructType, *, value: str = "value", keep: list[str] | None = None) -> DataFrame:
+def decode(log: DataFrame, schema: StructType, *, value: str = "value", keep: list[str] | None = None, payload_time: str | None = None) -> DataFrame:
     """Decodes each JSON value of ``log`` under ``schema``.
 
     Field names match columns ignoring case; of repeated names the last wins;
@@ -32,6 +32,8 @@ def decode(log: DataFrame, schema: StructType, *, value: str = "value", keep: li
     A NULL value or one that is not a JSON object yields no row.
 
     ``keep`` lists further input columns to carry through unchanged.
+    ``payload_time`` names a payload field of epoch seconds that becomes the
+    record time, for records whose log time is only the time they were landed.
     """
     fields = J.object_fields(F.col(value).cast("string"))
     parsed = log.select(*record_columns(log), *(keep or []), fields.alias(_FIELDS))
@@ -41,7 +43,8 @@ def decode(log: DataFrame, schema: StructType, *, value: str = "value", keep: li
     parsed = parsed.observe(f"decoded-{uuid.uuid4().hex[:12]}", F.count(F.lit(1)).alias("records"))
     parsed = parsed.where(F.col(_FIELDS).isNotNull())
     carried = [c for c in parsed.columns if c != _FIELDS]
-    return parsed.select(*J.decode_fields(F.col(_FIELDS), schema), *carried)
+    decoded = parsed.select(*J.decode_fields(F.col(_FIELDS), schema), *carried)
+    return decoded.withColumn("_rowtime", F.timestamp_seconds(payload_time)) if payload_time else decoded
 
 
 def _reject_reason(value: Column, keyed: Column) -> Column:

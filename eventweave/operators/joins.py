@@ -130,11 +130,6 @@ def newest_time(rows: DataFrame, time_col: str = "timestamp") -> Column:
     return rows.agg(F.max(time_col)).scalar()
 
 
-def snapshot_join(events: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Joins events with a table as it is now, whatever the event times (inner)."""
-    return events.join(table, on=list(keys), how="inner")
-
-
 def interval_join(
     left: DataFrame,
     right: DataFrame,

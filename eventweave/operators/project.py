@@ -6,7 +6,7 @@ pushes the filters as far down as the decoded columns allow.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,21 +50,3 @@ def join_output_names(left: StructType, right: StructType, left_alias: str, righ
             low = f.name.lower()
             out.append((f"{alias}_{low}" if low in shared else low, alias, f.name))
     return out
-
-
-def select_joined(
-    joined: DataFrame,
-    left: StructType,
-    right: StructType,
-    left_alias: str,
-    right_alias: str,
-    wanted: Sequence[str] | None = None,
-) -> DataFrame:
-    """Selects from an aliased join under :func:`join_output_names`' names.
-
-    ``joined`` must expose the two sides under ``left_alias`` and
-    ``right_alias``. ``wanted`` restricts the output to those output names.
-    """
-    names = join_output_names(left, right, left_alias, right_alias)
-    cols = [F.col(f"{a}.{field}").alias(name) for name, a, field in names if wanted is None or name in wanted]
-    return joined.select(*cols)

@@ -34,7 +34,8 @@ from eventweave.session import table_path
 MATCH = 50
 GRAM = 16
 SLICE_BYTES = 1_000_000
-BUCKET_BYTES = 3_000_000  # of all text, for each task that compares hashes or suffixes
+BUCKET_BYTES = 2_000_000  # of all text, for each task that compares hashes or suffixes
+COMPARED_AT_ONCE = 100_000
 
 _LETTERS = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(FACTOR))
 
@@ -215,10 +216,15 @@ def earlier_matches(data: bytes, sizes: np.ndarray, docs: np.ndarray) -> tuple[n
     place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
     at = (np.cumsum(sizes) - sizes)[owner] + place
     letters = np.frombuffer(data, np.uint8)
-    suffixes = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(letters, MATCH)[at]).view(f"S{MATCH}").ravel()
     order = np.argsort(docs[owner], kind="stable")
-    order = order[np.argsort(suffixes[order], kind="stable")]
-    head = _first_of_runs(suffixes[order])
+    suffixes = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(letters, MATCH)[at[order]]).view(f"S{MATCH}").ravel()
+    del at
+    ranked = np.argsort(suffixes, kind="stable")
+    order = order[ranked]
+    head = np.ones(len(ranked), bool)
+    for begin in range(1, len(ranked), COMPARED_AT_ONCE):  # a sorted copy of all suffixes would double the memory
+        end = min(begin + COMPARED_AT_ONCE, len(ranked))
+        head[begin:end] = suffixes[ranked[begin:end]] != suffixes[ranked[begin - 1 : end - 1]]
     first = docs[owner[order]][head][np.cumsum(head) - 1]
     found = np.sort(order[docs[owner[order]] > first])
     return owner[found], place[found]

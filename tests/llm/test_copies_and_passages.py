@@ -39,30 +39,35 @@ def test_banded_distance_agrees_with_the_full_table():
         first = prose(seed, 3)
         second = edited(first, seed % 5, seed)
         assert lines.within_edits(first, second, 2) == (distance(first, second) <= 2)
+        assert lines.within_edits(first, second, 4) == (distance(first, second) <= 4)
 
 
-def test_lines_within_two_edits_of_an_earlier_one_go(spark):
-    base = [prose(seed, 12) for seed in range(12)]
+def test_repeated_lines_go_at_every_length_and_near_ones_by_an_edit_per_twenty_characters(spark):
+    base = [prose(seed, 12 if seed % 3 else 50) for seed in range(12)]
     texts = [
-        "\n".join(base[:4]), None, "", "short\nshort", "\n".join([base[1], prose(90, 12), base[1]]),
-        *("\n".join([edited(base[seed % 12], seed % 4, seed), prose(200 + seed, 12) + " é漢😀"]) for seed in range(40)),
+        "\n".join(base[:4]), None, "", "short\nshort\n\n \n\n ", "\n".join([base[1], prose(90, 12), base[1], "short"]),
+        *("\n".join([edited(base[seed % 12], seed % 4 if seed % 3 else seed % 16, seed), prose(200 + seed, 12) + " é漢😀"]) for seed in range(40)),
     ]
     rows = [(number, text) for number, text in enumerate(texts)]
     seen: dict[str, None] = {}
     expected = {}
-    every = [line for text in texts for line in (text or "").split("\n") if len(line) >= 40]
-    order = list(dict.fromkeys(every))
-    near = {line for at, line in enumerate(order) if any(distance(line, other) <= 2 for other in order[:at] if abs(len(line) - len(other)) <= 2)}
+    order = list(dict.fromkeys(line for text in texts for line in (text or "").split("\n") if len(line) >= 40))
+
+    def alike(line: str, other: str) -> bool:
+        edits = min(len(line), len(other)) // 20
+        return abs(len(line) - len(other)) <= edits and distance(line, other) <= edits
+
+    near = {line for at, line in enumerate(order) if any(alike(line, other) for other in order[:at])}
     for number, text in rows:
         kept = []
         for line in (text or "").split("\n"):
-            if len(line) < 40 or line not in seen and line not in near:
+            if not line.strip() or line not in seen and line not in near:
                 kept.append(line)
-            if len(line) >= 40:
-                seen[line] = None
+            seen[line] = None
         expected[number] = None if text is None else "\n".join(kept)
     found = lines.remove_repeated_lines(spark.createDataFrame(rows, DOCUMENT)).collect()
     assert {row.doc_id: row.text for row in found} == expected
+    assert any(len(line) >= 200 for line in near)
 
 
 def test_passages_of_fifty_bytes_go_from_later_documents(spark):

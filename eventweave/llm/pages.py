@@ -1,9 +1,10 @@
 """Main text of web pages, without the parts that a site repeats on its pages.
 
-Every element outside the article is hashed with all it contains. Spark counts, per
-host, on how many different pages each hash occurs; subtrees that recur are the site's
-template and are deleted. Elements whose name or class says that they are not article
-text (menus, forms, comments and the like) go too, which also serves hosts with few pages.
+Every element outside the article, and every container inside it, is hashed with all it
+contains. Spark counts, per host, on how many different pages each hash occurs; subtrees
+that recur are the site's template and are deleted. Elements whose name or class says that
+they are not article text (menus, forms, comments and the like) go too, which also serves
+hosts with few pages. Inside the article only a whole class name says so, not its beginning.
 """
 
 from __future__ import annotations
@@ -30,17 +31,21 @@ _TOKEN = re.compile(
     r"|<[/!?a-zA-Z][^>]*>",
     re.S | re.I,
 )
-_CLASS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_CLASS = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _HIDDEN = re.compile(r"\shidden(?=[\s=/]|\Z)|display\s*:\s*none", re.I)
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_DROPPED = frozenset("nav footer aside form button select menu dialog svg object audio video canvas figure head".split())
+_DROPPED = frozenset("nav footer aside form button select menu dialog svg object audio video canvas head".split())
 _DROPPED_CLASSES = frozenset(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus footer masthead menu modal nav "
     "navbar navigation newsletter notice popup promo related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 _HEADER_CLASSES = frozenset({"header", "banner"})
 _ARTICLE = frozenset({"article", "main"})
+# Elements that may be template inside an article; headings and paragraphs may recur there as text.
+_CONTAINERS = frozenset("div section header figure details fieldset center table ul ol dl".split())
+# Their ids are made from the words of a heading.
+_TITLED = frozenset("section h1 h2 h3 h4 h5 h6".split())
 # Elements that end when the next one of their kind begins.
 _SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _SLICE_CHARS = 8_000_000
@@ -61,15 +66,17 @@ def _is_dropped(name: str, attributes: str, article: bool) -> bool:
     if not attributes or name in _ARTICLE or name in ("html", "body"):
         return False
     for match in _CLASS.finditer(attributes):
-        for part in (match[1] or match[2] or match[3] or "").lower().split():
-            head = re.split(r"[-_]", part)[0]
+        if name in _TITLED and match[1].lower() == "id":
+            continue
+        for part in (match[2] or match[3] or match[4] or "").lower().split():
+            head = part if article else re.split(r"[-_]", part)[0]
             if head in _DROPPED_CLASSES or head in _HEADER_CLASSES and not article:
                 return True
     return bool(_HIDDEN.search(attributes))
 
 
 def parse(html: str) -> list[tuple[str, list[int]]]:
-    """Blocks of main text, each with the hashes of all elements outside the article that hold it.
+    """Blocks of main text, each with the hashes of the elements that hold it: all outside the article, containers inside.
 
     Where the page has an ``article`` or ``main`` element, only text inside such elements
     counts. Unclosed elements end with their parent.
@@ -88,7 +95,7 @@ def parse(html: str) -> list[tuple[str, list[int]]]:
     def close(count: int, end: int) -> None:
         for _ in range(count):
             element = stack.pop()
-            if not element.article and end > element.start:
+            if (not element.article or element.name in _CONTAINERS) and end > element.start:
                 value = xxhash.xxh64_intdigest(html[element.start : end].encode("utf-8", "replace"))
                 hashes[element.number] = value - 2**64 if value >= 2**63 else value
 

@@ -74,6 +74,16 @@ def test_blocks_that_a_site_repeats_are_removed(spark):
     assert found[13] == ("T\n\nBody x", 9)
 
 
+def test_recurrence_decides_inside_articles(spark):
+    page = (
+        '<main><h2 id="search-algorithms">Search {0}</h2><section id="social-impact"><p>Impact {0}</p></section><h3>Notes</h3>'
+        '<figure><figcaption>Figure {0}</figcaption></figure><div class="related-work">Work {0}</div><div class="box"><p>Sign up</p></div></main>'
+    )
+    rows = [(number, "http://site.test/a", page.format(number)) for number in range(6)]
+    found = {row.page_id: row.text for row in pages.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert found == {number: "\n\n".join(f"{part} {number}" if part != "Notes" else part for part in ("Search", "Impact", "Notes", "Figure", "Work")) for number in range(6)}
+
+
 def test_packed_pieces_hold_every_token_once(spark):
     from tokenizers import Tokenizer
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,6 +101,15 @@ def _search_block(documents: DataFrame, items: list[tuple[str | None, str | None
     return documents.select("doc_id", "text").mapInPandas(run, _SCHEMA)
 
 
+def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[str | None, str | None]]]:
+    """The benchmark's (item id, text) pairs in blocks that fit into one broadcast each."""
+    items = benchmark.select(F.col("item_id").cast("string"), "text")
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = -(-size // MAX_PATTERN_BYTES) or 1
+    for block in range(blocks):
+        yield [tuple(row) for row in items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).orderBy("item_id").collect()]
+
+
 def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Per document row: doc_id, n_words, hit word spans (merged, end exclusive) and sorted item ids.
 
@@ -108,14 +118,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = WIND
     benchmark that repeat an id belong to one item; an item without an id marks words but is not listed. Repeated document ids are merged into one row
     only when the benchmark is too large for one broadcast; then all rows of an id must be equal.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), "text")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = -(-size // MAX_PATTERN_BYTES) or 1
-    parts = [
-        _search_block(documents, [tuple(row) for row in items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).orderBy("item_id").collect()], window)
-        for block in range(blocks)
-    ]
-    if blocks == 1:
+    parts = [_search_block(documents, items, window) for items in _item_blocks(benchmark)]
+    if len(parts) == 1:
         return parts[0]
     merged = parts[0]
     for part in parts[1:]:
@@ -156,6 +160,18 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Documents without any benchmark passage, with all their columns."""
-    found = find_passages(documents, benchmark, window).where(F.size("spans") > 0).select("doc_id").distinct()
-    return documents.join(found, "doc_id", "left_anti")
+    """Documents without any benchmark passage, with all their columns. Each row is judged by its own text, whatever its id."""
+    for items in _item_blocks(benchmark):
+        documents = _without_passages(documents, items, window)
+    return documents
+
+
+def _without_passages(documents: DataFrame, items: list[tuple[str | None, str | None]], window: int) -> DataFrame:
+    shared = documents.sparkSession.sparkContext.broadcast(items)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = pattern_tables(shared.value, window)
+        for batch in batches:
+            yield batch.filter(pa.array([not search(text, tables)[1] for text in batch.column("text").to_pylist()], pa.bool_()))
+
+    return documents.mapInArrow(run, documents.schema)

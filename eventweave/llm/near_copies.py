@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweave.llm.components import components
@@ -53,17 +53,22 @@ def text_set(runs: np.ndarray) -> int:
     return xxhash.xxh64_intdigest(runs.tobytes()) - 2**63
 
 
+def _document_key() -> Column:
+    """Tells documents apart also where ids repeat or are missing."""
+    return F.xxhash64("doc_id", "text")
+
+
 def _signatures(documents: DataFrame, trees: int, length: int) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
             rows = []
-            for doc, text in zip(batch.doc_id, batch.text):
+            for doc, document, text in zip(batch.doc_id, batch.document, batch.text):
                 runs = shingles(hashes.of(split_words(text)))
-                rows.append((doc, text_set(runs), signature(runs, trees, length) if len(runs) else None))
-            yield pd.DataFrame(rows, columns=["doc_id", "text_set", "keys"])
+                rows.append((doc, document, text_set(runs), signature(runs, trees, length) if len(runs) else None))
+            yield pd.DataFrame(rows, columns=["doc_id", "document", "text_set", "keys"])
 
-    return documents.select("doc_id", "text").mapInPandas(run, "doc_id bigint, text_set bigint, keys array<bigint>")
+    return documents.select("doc_id", _document_key().alias("document"), "text").mapInPandas(run, "doc_id bigint, document bigint, text_set bigint, keys array<bigint>")
 
 
 def _shingle_sets(documents: DataFrame) -> DataFrame:
@@ -121,27 +126,21 @@ def _compare(similarity: float):
     return run
 
 
-def near_copies(documents: DataFrame, similarity: float = SIMILARITY, trees: int = TREES, recall: float = TARGET_RECALL) -> DataFrame:
-    """Per document row: doc_id, class_id and n_links.
-
-    ``class_id`` is the smallest doc_id of the documents that links connect with it, its own if
-    there are none; ``n_links`` counts the other documents with a similarity of at least
-    ``similarity``, exact copies included. Only doc_id and text are read. A text of fewer than five
-    words is one shingle; NULL and word-less texts are linked to nothing. Repeated rows are copies.
-    """
+def _linked_texts(documents: DataFrame, similarity: float, trees: int, recall: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Signatures per document row, the distinct texts with words, and per linked text (node) its component and links."""
     length = prefix_length(similarity, trees, recall)
     signatures = stored(_signatures(documents, trees, length), "signatures")
-    texts = signatures.where("keys is not null").groupBy("text_set").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_doc"), F.first("keys").alias("keys"))
-    entries = texts.select("text_set", "copies", "first_doc", "keys", F.posexplode("keys").alias("tree", "key"))
+    texts = signatures.where("keys is not null").groupBy("text_set").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_doc"), F.min("document").alias("document"), F.first("keys").alias("keys"))
+    entries = texts.select("text_set", "copies", "document", "keys", F.posexplode("keys").alias("tree", "key"))
     # Buckets of different trees with the same texts are compared once, in the first such tree.
     buckets = entries.groupBy("tree", "key").agg(
         F.count("*").alias("texts"), F.sum(F.xxhash64("text_set").cast("decimal(38,0)")).alias("sum"), F.min("text_set").alias("least")
     ).where("texts > 1")
     buckets = buckets.groupBy("texts", "sum", "least").agg(F.min(F.struct("tree", "key")).alias("first")).select("first.*", "texts")
     members = stored(entries.join(buckets, ["tree", "key"]), "members")
-    wanted = members.select(F.col("first_doc").alias("doc_id")).distinct()
-    # The wanted ids grow with the corpus, so they are never broadcast.
-    sets = _shingle_sets(documents.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left_semi"))
+    wanted = members.select("document").distinct()
+    # The wanted documents grow with the corpus, so they are never broadcast.
+    sets = _shingle_sets(documents.select(_document_key().alias("document"), "text").join(wanted.hint("merge"), "document", "left_semi"))
     blocks = F.ceil(F.col("texts") / BLOCK_TEXTS).cast("int")
     placed = (
         members.withColumn("blocks", blocks)
@@ -154,7 +153,19 @@ def near_copies(documents: DataFrame, similarity: float = SIMILARITY, trees: int
     )
     grouped = components(links.select("u", "v"))
     counted = links.groupBy("u").agg(F.sum("links").alias("links")).withColumnRenamed("u", "node")
-    classes = grouped.join(counted, "node", "left").join(texts.select(F.col("text_set").alias("node"), "first_doc"), "node")
+    return signatures, texts, grouped.join(counted, "node", "left")
+
+
+def near_copies(documents: DataFrame, similarity: float = SIMILARITY, trees: int = TREES, recall: float = TARGET_RECALL) -> DataFrame:
+    """Per document row: doc_id, class_id and n_links.
+
+    ``class_id`` is the smallest doc_id of the documents that links connect with it, its own if
+    there are none; ``n_links`` counts the other documents with a similarity of at least
+    ``similarity``, exact copies included. Only doc_id and text are read. A text of fewer than five
+    words is one shingle; NULL and word-less texts are linked to nothing. Repeated rows are copies.
+    """
+    signatures, texts, linked = _linked_texts(documents, similarity, trees, recall)
+    classes = linked.join(texts.select(F.col("text_set").alias("node"), "first_doc"), "node")
     heads = classes.groupBy("component").agg(F.min("first_doc").alias("class_id"))
     by_text = classes.join(heads, "component").select(F.col("node").alias("text_set"), "class_id", "links")
     return (
@@ -175,6 +186,16 @@ def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_first_copies(documents: DataFrame) -> DataFrame:
-    """The document with the smallest id of each class, with all its columns."""
-    kept = near_copies(documents).where("class_id <=> doc_id").select("doc_id").distinct()
-    return documents.join(kept, documents.doc_id.eqNullSafe(kept.doc_id), "left_semi")
+    """One row of each class, with all its columns: the one with the smallest id, rows without an id coming last.
+
+    Rows that repeat an id with the same text are one document, also where the text has no words.
+    """
+    signatures, _, linked = _linked_texts(documents, SIMILARITY, TREES, TARGET_RECALL)
+    rows = signatures.select("doc_id", "document", "text_set", F.col("keys").isNotNull().alias("has_words"))
+    grouped = rows.where("has_words").join(linked.select(F.col("node").alias("text_set"), "component"), "text_set", "left")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "document")).alias("first")
+    kept = grouped.groupBy(F.coalesce("component", "text_set")).agg(first).select("first.document").union(rows.where("not has_words").select("document").distinct())
+    return (
+        documents.select(F.struct("*").alias("row"), _document_key().alias("document")).join(kept.hint("merge"), "document", "left_semi")
+        .dropDuplicates(["document"]).select("row.*")
+    )

@@ -107,6 +107,23 @@ def test_near_copies_have_the_links_and_classes_of_all_pairs(spark):
     assert {row.doc_id: (row.class_id, row.n_links) for row in found} == {at: (label[at], sum(alike[at])) for at in range(len(texts))}
 
 
+def test_one_row_of_each_class_stays_with_repeated_and_missing_ids(spark):
+    words = prose(3, 150).split()
+    near = " ".join(["changed", *words[1:]])
+    texts = [(1, prose(1, 40)), (1, prose(1, 40)), (1, prose(2, 40)), (None, " ".join(words)), (None, near), (None, near), (None, prose(4, 40)), (5, prose(4, 40)), (6, None), (6, None), (7, None)]
+    found = near_copies.keep_first_copies(spark.createDataFrame(texts, DOCUMENT)).collect()
+    assert sum(row.text in (near, " ".join(words)) for row in found) == 1
+    rest = sorted((tuple(row) for row in found if row.doc_id is not None), key=str)
+    assert len(found) == len(rest) + 1 and rest == sorted([(1, prose(1, 40)), (1, prose(2, 40)), (5, prose(4, 40)), (6, None), (7, None)], key=str)
+
+
+def test_contaminated_rows_go_by_their_own_text(spark):
+    items = spark.createDataFrame([("a", prose(1, 14))], "item_id string, text string")
+    rows = [(None, prose(1, 14)), (None, prose(2, 14)), (1, "x " + prose(1, 14)), (1, prose(3, 14)), (2, None)]
+    found = contamination.drop_contaminated(spark.createDataFrame(rows, DOCUMENT), items).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([rows[1], rows[3], rows[4]], key=str)
+
+
 def test_benchmark_windows_are_found_wherever_they_occur(spark):
     items = [("a", prose(1, 14)), ("b", "Two WORDS"), ("c", None), ("d", "..."), ("e", prose(2, 10)), ("a", prose(1, 14))]
     texts = [None, "", prose(3, 30), prose(3, 9) + " " + prose(1, 14), prose(1, 12).upper(), "x two, words two", prose(2, 9), f"{prose(2, 10)} {prose(2, 10)}"]

@@ -33,6 +33,8 @@ ROUNDED_SHARE = 0.5
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # Split pattern that belongs to the rank file.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Token that the vocabulary adds to the ranks; it is found wherever a text spells it out.
+ADDED_TOKENS = {"<|endoftext|>": 50256}
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, part int, place bigint"
 
 
@@ -42,7 +44,7 @@ def load_encoding(folder: str):
 
     with open(os.path.join(folder, RANKS_FILE), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=ADDED_TOKENS)
 
 
 def tokenized_pieces(documents: DataFrame, tokenizers: str | None = None, limit: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -58,7 +60,7 @@ def tokenized_pieces(documents: DataFrame, tokenizers: str | None = None, limit:
         for batch in batches:
             rows = []
             for doc, text in zip(batch.doc_id, batch.text):
-                ids = np.array([*encoding.encode_ordinary(text or ""), END_OF_DOCUMENT], "<u4")
+                ids = np.array([*encoding.encode(text or "", allowed_special="all"), END_OF_DOCUMENT], "<u4")
                 start, end = 0, (len(ids) - 1) % limit + 1
                 piece = 0
                 while start < len(ids):

@@ -88,7 +88,7 @@ def test_packed_pieces_hold_every_token_once(spark):
     from tokenizers import Tokenizer
 
     draw = random.Random(2)
-    texts = [None, "", "x", *(" ".join(draw.choices(WORDS["cc"].split(), k=draw.randint(1, 900))) for _ in range(120))]
+    texts = [None, "", "x", "one<|endoftext|>two <|endoftext|> <|endoftext|", *(" ".join(draw.choices(WORDS["cc"].split(), k=draw.randint(1, 900))) for _ in range(120))]
     rows = [(number, text, None) for number, text in enumerate(texts)]
     found = packing.pack_documents(spark.createDataFrame(rows, DOCUMENT)).collect()
     encoder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

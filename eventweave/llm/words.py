@@ -30,6 +30,17 @@ def split_words(text: str | None) -> list[bytes]:
     return utf8(text).translate(_FOLD).split()
 
 
+def word_runs(text: str | None, size: int = 1_000_000) -> Iterator[list[bytes]]:
+    """Words of a text as :func:`split_words` gives them, from about ``size`` bytes at a time."""
+    folded = utf8(text).translate(_FOLD)
+    start = 0
+    while start < len(folded):
+        end = folded.find(b" ", start + size)
+        end = len(folded) if end < 0 else end
+        yield folded[start:end].split()
+        start = end
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spreads 64-bit values over the whole range (a finalizer of a multiplicative hash)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -15,13 +15,13 @@ import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, IntegerType, LongType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, IntegerType, LongType, MapType, StringType, StructType
 
 # Strict JSON: no single quotes, no NaN or Infinity.
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # A name that no payload can hold: it marks the end of a payload and numbers kept as text.
 _MARK = uuid.uuid4().hex
-_WRAPPED = StructType([StructField("value", MapType(StringType(), StringType())), StructField(_MARK, IntegerType())])
+_WRAPPED = ArrayType(MapType(StringType(), StringType()))
 # A number whose text Spark's JSON parser does not keep.
 _REWRITTEN_NUMBER = r"[:,\[]\s*(?:-?[0-9]+[.eE]|-0)"
 # What precedes the next number outside strings, then that number.
@@ -68,18 +68,18 @@ def object_fields(text: Column) -> Column:
     NULL when ``text`` is not one JSON object (see :func:`is_json_object`).
 
     Spark's parser stops after the first value and ignores the rest, so the
-    text is parsed inside an outer object whose second field is only reached
-    when the text is one complete value.
+    text is parsed as the first element of a list whose second and last element
+    is a mark: it is found there only when the text is one complete value.
     """
-    wrapped = F.concat(F.lit('{"value":'), _exact_numbers(text), F.lit(f',"{_MARK}":1}}'))
+    wrapped = F.concat(F.lit("["), _exact_numbers(text), F.lit(f',{{"{_MARK}":1}}]'))
     parsed = F.from_json(wrapped, _WRAPPED, _JSON_OPTIONS)
     # A lambda over a one-element array names the parsed value, so that it is parsed once.
     entries = F.transform(
         F.array(parsed),
         lambda p: F.when(
-            p[_MARK].isNotNull(),
+            (F.size(p) == 2) & F.get(p, F.lit(1))[_MARK].isNotNull(),
             F.transform(
-                F.map_entries(p["value"]),
+                F.map_entries(F.get(p, F.lit(0))),
                 lambda e: F.struct(F.lower(e["key"]).alias("k"), _unmarked(e["value"]).alias("v")),
             ),
         ),

@@ -34,6 +34,15 @@ PAYLOADS = [
     b'{"a":1}}',
     b'{"a":1}, {"b":2}',
     b'{"a":01.5}',
+    b'{"md5":"x"},"path":2',
+    b'{"md5":"x"},"value":{"md5":"y"}',
+    b'{"md5":"x"},',
+    b',{"md5":"x"}',
+    b'{"md5":"x"}],[{"md5":"y"}',
+    b'{"md5":"x"}]',
+    b'null',
+    b' {"md5":"x"} ',
+    b'"md5"',
     None,
 ]
 
@@ -70,7 +79,7 @@ def test_accepted_plus_rejects_is_input(spark):
     accepted = decode(log, MODULELOAD).count()
     rejected = rejects(log).count()
     assert accepted + rejected == len(PAYLOADS)
-    assert accepted == 8
+    assert accepted == 9
 
 
 def test_tombstones_are_not_rejects(spark):

@@ -19,7 +19,7 @@ from eventweave.plans import processes as PR
 from eventweave.plans import telemetry as T
 from eventweave.schemas import PAYMENT_KEY, PROCSTART, RECORD_ORDER, SERVING_KEY
 from eventweave.session import new_folder
-from eventweave.sinks.avro import read_avro, write_avro
+from eventweave.sinks.avro import AvroStream, read_avro, write_avro
 from eventweave.sinks.keyed_table import KeyedTable
 from eventweave.sinks.log_writer import as_log, json_value, key_partition, next_offsets, write_log
 from eventweave.sources import queue
@@ -304,6 +304,21 @@ def avro_scan(spark: SparkSession, folder: str) -> DataFrame:
     return read_avro(spark, out)
 
 
+def avro_stream_upgrade(spark: SparkSession, folder: str, switch: str = "2024-03-15 00:00:00", store: str | None = None) -> DataFrame:
+    """Enriched module loads kept as an Avro stream that gains five fields while in use; returns the whole stream.
+
+    Pairs whose module load is older than ``switch`` (UTC) come from a first writer that knows
+    the 14 columns, all others from a second one that also writes what only the wide record has.
+    """
+    stream = AvroStream(spark, store or new_folder(spark, "avro-stream"))
+    pairs = T.modload_pairs(log(spark, folder, INGRESS), log(spark, folder, MODLOAD), log(spark, folder, OSINFO), ("ip_address", "caption", "version", "agent_id"))
+    before = F.col("m__rowtime") < F.lit(f"{switch} UTC").cast("timestamp")
+    stream.append(T.modload_enriched_from_pairs(pairs.where(before)), "narrow")
+    added = {"m_timestamp": "ts_modload", "p_parent_create_time": "ts_procstart_parent", "p_parent_md5": "parent_md5", "p_parent_process_guid": "parent_process_guid", "p_agent_id": "agent_id"}
+    stream.append(T.modload_enriched_from_pairs(pairs.where(~before), keep=[F.col(c).alias(name) for c, name in added.items()]), "wide")
+    return stream.read()
+
+
 def enriched_process_avro(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched process events written as Avro records and read back."""
     out = new_folder(spark, "avro")

@@ -31,8 +31,9 @@ from eventweave.session import new_folder
 from eventweave.sinks.avro import read_avro_stream
 from eventweave.sinks.keyed_table import KeyedTable
 from eventweave.sources.log import read_log_stream
-from eventweave.streaming import live
+from eventweave.streaming import flow, live
 from eventweave.streaming.runner import ProgressLog, query_id, run_to_end, watermarked
+from eventweave.streaming.stored import StoredStreams
 
 # Allowed lateness when replaying stored logs, wide enough for their disorder.
 REPLAY_LATENESS = "4 days"
@@ -133,6 +134,29 @@ def late_data(spark: SparkSession, logs: Logs, lateness: str = "10 minutes") ->
     )
 
 
+def _run(queries: StoredStreams, stop_after_batches: int | None) -> None:
+    """Runs ``queries`` to the end of their input, or stops all once the first has finished so many micro-batches."""
+    try:
+        queries.catch_up() if stop_after_batches is None else queries.run_for(stop_after_batches)
+    finally:
+        queries.stop()
+
+
+def telemetry_flow_live(spark: SparkSession, logs: Logs, store: str | None = None, stop_after_batches: int | None = None) -> DataFrame:
+    """The telemetry flow as a chain of named stored streams; returns its last one, enriched module loads kept as Avro."""
+    store = _store(spark, store)
+    ingress, modload, osinfo = (_stream(spark, logs, name, None) for name in (INGRESS, MODLOAD, OSINFO))
+    _run(flow.start_telemetry_flow(spark, ingress, modload, osinfo, store, REPLAY_LATENESS), stop_after_batches)
+    return flow.enriched_loads(spark, store)
+
+
+def processing_log_live(spark: SparkSession, logs: Logs, store: str | None = None, stop_after_batches: int | None = None) -> DataFrame:
+    """All records of the logs kept with what became of them; returns the counts per topic and partition."""
+    store = _store(spark, store)
+    _run(flow.start_processing_log(spark, {name: _stream(spark, logs, name, None) for name in logs}, store), stop_after_batches)
+    return flow.record_accounts(spark, store, list(logs))
+
+
 def transactions_stream(spark: SparkSession, logs: Logs, store: str | None = None) -> DataFrame:
     """Live payments split into currency sign and decimal value; no state."""
     return run_and_read(P.transactions(_stream(spark, logs, INGRESS, None)), "transactions", store)

@@ -20,6 +20,8 @@ from eventweave.schemas import TOPICS
 from eventweave.sources.log import record_columns
 
 _FIELDS = "_fields"
+# What became of a record; see with_outcome().
+ACCEPTED, REJECTED, TOMBSTONE, MARKER = "accepted", "rejected", "tombstone", "marker"
 
 
 def decode(log: DataFrame, schema: StructType, *, value: str = "value", keep: list[str] | None = None, payload_time: str | None = None) -> DataFrame:
@@ -47,7 +49,7 @@ def decode(log: DataFrame, schema: StructType, *, value: str = "value", keep: li
     return decoded.withColumn("_rowtime", F.timestamp_seconds(payload_time)) if payload_time else decoded
 
 
-def _reject_reason(value: Column, keyed: Column) -> Column:
+def _reject_reason(value: Column, keyed: Column, is_object: Column) -> Column:
     text = value.cast("string")
     return (
         F.when(value.isNull() & keyed, F.lit(None))
@@ -55,7 +57,7 @@ def _reject_reason(value: Column, keyed: Column) -> Column:
         .when(~F.is_valid_utf8(text), F.lit("invalid UTF-8"))
         .when(text.startswith("﻿"), F.lit("leading byte-order mark"))
         .when(F.trim(text) == "", F.lit("empty value"))
-        .when(~J.is_json_object(text), F.lit("not one JSON object"))
+        .when(~is_object, F.lit("not one JSON object"))
     )
 
 
@@ -71,7 +73,7 @@ def rejects(log: DataFrame, *, keyed_topics: list[str] | None = None, stage: str
     topic it is a reject. Columns: topic, partition, offset, stage, reason, raw
     (the value as text, NULL for a NULL value).
     """
-    reason = _reject_reason(F.col("value"), _keyed_topic(F.col("topic"), keyed_topics))
+    reason = _reject_reason(F.col("value"), _keyed_topic(F.col("topic"), keyed_topics), J.is_json_object(F.col("value").cast("string")))
     return log.select(
         "topic",
         "partition",
@@ -82,6 +84,36 @@ def rejects(log: DataFrame, *, keyed_topics: list[str] | None = None, stage: str
     ).where(F.col("reason").isNotNull())
 
 
+def with_outcome(log: DataFrame, schema: StructType | None = None, *, keyed_topics: list[str] | None = None, stage: str = "decode") -> DataFrame:
+    """Every record of ``log`` with what became of it, so that one pass feeds a typed stream and its processing log.
+
+    ``outcome`` is ``accepted`` for a value that is one JSON object, ``rejected``
+    for one that :func:`rejects` would report, ``tombstone`` for a NULL value on a
+    keyed topic and ``marker`` for the control records that end a replay (their
+    partition is negative). Before it come the system columns, ``topic``,
+    ``stage``, ``reason`` and ``raw``, the value of a rejected record as text, and
+    then the payload: the columns of ``schema``, all NULL unless accepted, or
+    without a schema the untouched ``value`` of accepted records.
+    """
+    fields = J.object_fields(F.col("value").cast("string"))
+    parsed = log.select(*record_columns(log), "topic", "value", fields.alias(_FIELDS))
+    # As in decode(), the observed count keeps later filters from repeating the parse.
+    parsed = parsed.observe(f"sorted-{uuid.uuid4().hex[:12]}", F.count(F.lit(1)).alias("records"))
+    reason = _reject_reason(F.col("value"), _keyed_topic(F.col("topic"), keyed_topics), F.col(_FIELDS).isNotNull())
+    marker = F.col("_partition") < 0
+    told = parsed.withColumn("reason", F.when(~marker, reason)).withColumn(
+        "outcome",
+        F.when(marker, MARKER).when(F.col("reason").isNotNull(), REJECTED).when(F.col("value").isNull(), TOMBSTONE).otherwise(ACCEPTED),
+    )
+    rejected = F.col("reason").isNotNull()
+    payload = J.decode_fields(F.col(_FIELDS), schema) if schema else [F.when(~rejected, F.col("value")).alias("value")]
+    return told.select(
+        "_rowkey", "_rowtime", "_partition", "_offset", "topic",
+        F.when(rejected, F.lit(stage)).alias("stage"), "reason", F.when(rejected, F.col("value").cast("string")).alias("raw"),
+        *payload, "outcome",
+    )
+
+
 def tombstones(log: DataFrame, *, keyed_topics: list[str] | None = None) -> DataFrame:
     """Records with a NULL value on a keyed topic."""
     return log.where(F.col("value").isNull() & _keyed_topic(F.col("topic"), keyed_topics))

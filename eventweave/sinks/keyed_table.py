@@ -1,40 +1,44 @@
-"""A primary-keyed table on Parquet: one row per key, written idempotently.
+"""A primary-keyed table on Parquet: one row per key, merged when it is read.
 
 Layout of a table folder::
 
-    _schema/    declared schema as JSON text (key columns first, not nullable)
-    _current/   names of data folders, numbered; readers use the last
-    data-<id>/  Parquet files of the table
-    _rejects/   rows refused because a key part was NULL
+    _versions/   the table's state after each write, see :mod:`eventweave.sinks.manifest`
+    data-<id>/   the rows of one write, or of one compaction, by bucket of the key
+    _rejects/    rows refused because a key part was NULL
 
-Two conflict rules:
+A write reduces its rows to one per key, appends them and names the buckets they
+fall into. It never reads what the table holds. Readers reduce the buckets that
+several writes have touched: with ``'ignore'`` the row written first stays, with
+``'update'`` the last one. Once many writes have touched a bucket, it is
+compacted into one piece, and the other buckets are left alone. A reader works on
+the state it found, so it never sees two rows for a key or half a write.
 
-* ``'ignore'`` keeps a stored row; among new rows with one key the first in the
-  given order wins. New rows are reduced per key with ``min_by`` (a partial
-  aggregate, so a hot key is reduced map-side), anti-joined with the table on
-  the key and appended. Writing the same rows again appends nothing.
-* ``'update'`` keeps the newest row: the last new row per key replaces the
-  stored one. The table is rewritten into a fresh data folder and the pointer
-  moves once the write has finished, so readers never see two rows for a key.
-
-Writes from one writer at a time; a streaming query calls :meth:`write` from
-``foreachBatch``.
+Writes come from one writer at a time; a second one is refused. A streaming query calls
+:meth:`KeyedTable.write` from ``foreachBatch``, and a micro-batch that it repeats changes nothing.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from eventweave.sinks.manifest import Manifest
 
+_BUCKET = "_bucket"
+_PIECE = "_piece"
+# Buckets of a new table. Each should hold what one task can compact.
+BUCKETS = 16
+# A bucket is compacted once more writes than this have touched it.
+PIECES = 8
 _ROW = "_row"
-_ORDER = "_ord"
 
 
 def null_key(key: Sequence[str]):
@@ -63,47 +67,31 @@ class SchemaMismatch(ValueError):
 
 
 class KeyedTable:
-    """A keyed table stored in ``path``."""
+    """A keyed table stored in ``path``; ``buckets`` counts only when the table is created."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], on_conflict: str = "ignore"):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], on_conflict: str = "ignore", buckets: int = BUCKETS):
         if on_conflict not in ("ignore", "update"):
             raise ValueError("on_conflict must be 'ignore' or 'update'")
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
-        self.on_conflict = on_conflict
-
-    # -- metadata ---------------------------------------------------------
-
-    def _read_text(self, name: str) -> str | None:
-        try:
-            rows = self.spark.read.text(f"{self.path}/{name}").collect()
-        except AnalysisException:
-            return None
-        return rows[0][0] if rows else None
-
-    def _write_text(self, name: str, text: str) -> None:
-        self.spark.createDataFrame([(text,)], "value STRING").coalesce(1).write.mode("append").text(f"{self.path}/{name}")
+        self.keep = "first" if on_conflict == "ignore" else "last"
+        self.buckets = buckets
+        self.versions = Manifest(spark, f"{self.path}/_versions")
 
-    def _current(self) -> tuple[int, str]:
-        """Number and name of the data folder in use.
+    # -- state ------------------------------------------------------------
 
-        Each switch adds a line and removes none, so readers always find one.
-        """
-        newest = self.spark.read.text(f"{self.path}/_current").agg(F.max("value")).first()[0]
-        number, data = newest.split(" ")
-        return int(number), data
-
-    def _switch_to(self, data: str, number: int) -> None:
-        self._write_text("_current", f"{number:012d} {data}")
+    def _state(self) -> tuple[int, dict]:
+        """The newest version: its number, and columns, bucket count, pieces in the order written and last micro-batches."""
+        found = self.versions.latest()
+        if found is None:
+            raise SchemaMismatch(f"no table at {self.path}")
+        return found
 
     def schema(self) -> StructType | None:
         """The declared schema, or None when the table does not exist."""
-        text = self._read_text("_schema")
-        return None if text is None else StructType.fromJson(json.loads(text))
-
-    def exists(self) -> bool:
-        return self.schema() is not None
+        found = self.versions.latest()
+        return None if found is None else StructType.fromJson(found[1]["columns"])
 
     def table_schema_for(self, rows_schema: StructType) -> StructType:
         """Key columns first, not nullable, then the others in input order."""
@@ -118,19 +106,13 @@ class KeyedTable:
     def create(self, rows_schema: StructType) -> StructType:
         """Creates an empty table for rows of ``rows_schema``; returns its schema."""
         schema = self.table_schema_for(rows_schema)
-        data = f"data-{uuid.uuid4().hex[:12]}"
-        self.spark.createDataFrame([], schema).write.parquet(f"{self.path}/{data}")
-        self._switch_to(data, 0)
-        self._write_text("_schema", schema.json())
+        self.versions.commit(0, {"columns": schema.jsonValue(), "buckets": self.buckets, "pieces": [], "batches": {}})
         return schema
 
     def create_from(self, rows: DataFrame) -> None:
         """Creates the table holding ``rows``, which must be unique by key."""
-        schema = self.create(rows.schema)
-        rows.select(*schema.fieldNames()).write.mode("append").parquet(self._data())
-
-    def _data(self) -> str:
-        return f"{self.path}/{self._current()[1]}"
+        self.create(rows.schema)
+        self._add_piece(rows)
 
     def check(self, rows_schema: StructType) -> StructType:
         """The table schema; raises :class:`SchemaMismatch` when ``rows`` differ."""
@@ -147,10 +129,23 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table's rows, columns in table order."""
-        schema = self.schema()
-        if schema is None:
-            raise SchemaMismatch(f"no table at {self.path}")
-        return self.spark.read.schema(schema).parquet(self._data())
+        state = self._state()[1]
+        return self._rows(state, range(state["buckets"]))
+
+    def _rows(self, state: dict, buckets: Iterable[int]) -> DataFrame:
+        """One row per key of the given buckets. Buckets in one piece are scanned as they are."""
+        schema, buckets = StructType.fromJson(state["columns"]), set(buckets)
+        touched = Counter(bucket for piece in state["pieces"] for bucket in piece["buckets"])
+        single, several = [], []
+        for number, piece in enumerate(state["pieces"]):
+            rows = self.spark.read.schema(StructType([*schema.fields, StructField(_BUCKET, IntegerType())])).parquet(f"{self.path}/{piece['folder']}")
+            for parts, wanted in ((single, lambda n: n == 1), (several, lambda n: n > 1)):
+                own = [bucket for bucket in piece["buckets"] if bucket in buckets and wanted(touched[bucket])]
+                if own:
+                    parts.append(rows.where(F.col(_BUCKET).isin(own)).select(*schema.fieldNames(), F.lit(number).alias(_PIECE)))
+        merged = [one_per_key(reduce(DataFrame.unionByName, several), self.key, [_PIECE], self.keep)] if several else []
+        parts = [rows.select(*schema.fieldNames()) for rows in single + merged]
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], schema)
 
     def rejects(self) -> DataFrame:
         """Rows refused because a key part was NULL, as JSON text with a reason."""
@@ -166,53 +161,59 @@ class KeyedTable:
 
         ``order`` ranks rows that share a key (first wins for ``'ignore'``,
         last for ``'update'``); its columns are not stored. Rows with a NULL
-        key part go to the rejects folder. ``batch`` names a micro-batch, unlike
-        those of any other query, so that a replayed one replaces its rejects.
+        key part go to the rejects folder. ``batch`` names a micro-batch as
+        ``<query>-<number>``; one that the table already holds is left out.
         """
         order = list(order)
         payload = [c for c in rows.columns if c not in order]
         schema = self.schema()
         if schema is None:
-            schema = self.create(rows.select(*payload).schema)
+            self.create(rows.select(*payload).schema)
         else:
             self.check(rows.select(*payload).schema)
-        cols = schema.fieldNames()
+        query, _, number = (batch or "").rpartition("-")
+        if batch and self._state()[1]["batches"].get(query, -1) >= int(number):
+            return
 
         # The rows feed two writes (rejects and table); keep them once instead
         # of running their plan twice. Lost blocks are recomputed from lineage.
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self._write_rows(rows, payload, order, cols, batch)
+            self._write_rejects(rows.select(*payload), batch)
+            good = rows.where(~null_key(self.key))
+            fresh = one_per_key(good, self.key, order, self.keep) if order else good.dropDuplicates(self.key)
+            self._add_piece(fresh, {query: int(number)} if batch else {})
         finally:
             rows.unpersist()
+        self._compact()
 
-    def _write_rows(self, rows: DataFrame, payload: list[str], order: list[str], cols: list[str], batch: str | None) -> None:
-        any_null = null_key(self.key)
-        bad = rows.where(any_null).select(
-            F.lit("NULL key part").alias("reason"), F.to_json(F.struct(*payload)).alias("row")
-        )
-        reject_path = f"{self.path}/_rejects"
+    def _write_rejects(self, rows: DataFrame, batch: str | None) -> None:
+        bad = rows.where(null_key(self.key)).select(F.lit("NULL key part").alias("reason"), F.to_json(F.struct("*")).alias("row"))
         if batch is None:
-            bad.write.mode("append").parquet(reject_path)
-        else:
-            bad.write.mode("overwrite").parquet(f"{reject_path}/batch={batch}")
-
-        good = rows.where(~any_null)
-        if order:
-            fresh = one_per_key(good, self.key, order, "first" if self.on_conflict == "ignore" else "last")
-        else:
-            fresh = good.dropDuplicates(self.key)
-        fresh = fresh.select(*cols)
-
-        current = self.read()
-        if self.on_conflict == "ignore":
-            new = fresh.join(current.select(*self.key), on=self.key, how="left_anti")
-            new.select(*cols).write.mode("append").parquet(self._data())
+            bad.write.mode("append").parquet(f"{self.path}/_rejects")
         else:
-            kept = current.join(fresh.select(*self.key), on=self.key, how="left_anti")
-            data = f"data-{uuid.uuid4().hex[:12]}"
-            kept.select(*cols).unionByName(fresh).write.parquet(f"{self.path}/{data}")
-            self._switch_to(data, self._current()[0] + 1)
+            bad.write.mode("overwrite").parquet(f"{self.path}/_rejects/batch={batch}")
+
+    def _add_piece(self, rows: DataFrame, batches: dict | None = None, replaced: Iterable[int] = ()) -> None:
+        """Stores ``rows``, unique by key, and commits them; they replace all there is in the ``replaced`` buckets."""
+        number, state = self._state()
+        folder = f"data-{uuid.uuid4().hex[:12]}"
+        bucket = F.pmod(F.xxhash64(*self.key), F.lit(state["buckets"])).cast("int")
+        columns = [field["name"] for field in state["columns"]["fields"]]
+        rows.select(*columns, bucket.alias(_BUCKET)).hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(f"{self.path}/{folder}")
+        filled = sorted(int(name.split("=")[1]) for name in self.versions.subfolders(f"{self.path}/{folder}") if name.startswith(f"{_BUCKET}="))
+        replaced = set(replaced)
+        left = [{**piece, "buckets": [b for b in piece["buckets"] if b not in replaced]} for piece in state["pieces"]]
+        pieces = [piece for piece in left if piece["buckets"]] + ([{"folder": folder, "buckets": filled}] if filled else [])
+        self.versions.commit(number + 1, {**state, "pieces": pieces, "batches": {**state["batches"], **(batches or {})}})
+
+    def _compact(self) -> None:
+        """Puts each bucket that many writes have touched into one piece."""
+        state = self._state()[1]
+        touched = Counter(bucket for piece in state["pieces"] for bucket in piece["buckets"])
+        full = [bucket for bucket, pieces in touched.items() if pieces > PIECES]
+        if full:
+            self._add_piece(self._rows(state, full), replaced=full)
 
     def columns_report(self) -> DataFrame:
         """One row per column: position, name, Spark type name, key flag, nullability."""

@@ -260,17 +260,10 @@ def merged_ranges(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np
     return starts[fresh], reach[np.append(fresh[1:], True)]
 
 
-def _ranges_per_document(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _single_ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per range found, so that their number depends on the texts alone."""
     for batch in batches:
-        docs, starts, sizes = (np.frombuffer(b"".join(batch[name]), "<i8") for name in ("docs", "starts", "sizes"))
-        order = np.argsort(docs, kind="stable")
-        docs, starts, sizes = docs[order], starts[order], sizes[order]
-        found, edges = np.unique(docs, return_index=True)
-        rows = []
-        for doc, a, b in zip(found, edges, np.append(edges[1:], len(docs))):
-            begin, end = merged_ranges(starts[a:b], sizes[a:b])
-            rows.append((doc, begin.tobytes(), (end - begin).tobytes()))
-        yield pd.DataFrame(rows, columns=["doc_id", "starts", "sizes"])
+        yield pd.DataFrame({name: np.frombuffer(b"".join(batch[column]), "<i8") for name, column in (("doc_id", "docs"), ("start", "starts"), ("size", "sizes"))})
 
 
 def _identified(documents: DataFrame) -> DataFrame:
@@ -278,7 +271,7 @@ def _identified(documents: DataFrame) -> DataFrame:
 
 
 def repeated_ranges(documents: DataFrame) -> DataFrame:
-    """Per document with a repeated passage: doc_id, and lists of starts and sizes (packed 64-bit numbers), which may overlap.
+    """Per document with a repeated passage: doc_id, and lists of starts and sizes, which may overlap.
 
     A size of -1 stands for a whole text that an earlier document already has.
     """
@@ -292,9 +285,9 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
     shared = _by_text(sent.groupBy("bucket").applyInPandas(_shared_hashes, "hashes binary, texts binary"), buckets)
     wanted = shared.join(firsts, "identity").select("doc_id", "hashes")
     fragments = _send_fragments(texts.join(wanted, "doc_id").select("doc_id", "text", "hashes"), buckets)
-    found = fragments.groupBy("bucket").applyInPandas(_match_fragments, "docs binary, starts binary, sizes binary").mapInPandas(_ranges_per_document, "doc_id bigint, starts binary, sizes binary")
-    everything = copies.select("doc_id", F.lit(b"\0" * 8).alias("starts"), F.lit(b"\xff" * 8).alias("sizes"))
-    return found.unionByName(everything).groupBy("doc_id").agg(F.collect_list(F.struct("starts", "sizes")).alias("parts")).select("doc_id", F.col("parts.starts").alias("starts"), F.col("parts.sizes").alias("sizes"))
+    found = fragments.groupBy("bucket").applyInPandas(_match_fragments, "docs binary, starts binary, sizes binary").mapInPandas(_single_ranges, "doc_id bigint, start int, size int")
+    everything = copies.select("doc_id", F.lit(0).alias("start"), F.lit(-1).alias("size"))
+    return found.unionByName(everything).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes"))
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
@@ -308,7 +301,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
             rows = []
             for doc, text, starts, sizes in zip(batch.doc_id, batch.text, batch.starts, batch.sizes):
                 raw = utf8(text)
-                begin, size = (np.frombuffer(b"".join(() if part is None else part), "<i8") for part in (starts, sizes))
+                begin, size = (np.array(() if part is None else part, np.int64) for part in (starts, sizes))
                 if (size < 0).any():
                     begin, size = np.zeros(1, np.int64), np.array([len(raw)])
                 begin, end = merged_ranges(begin, size)
@@ -319,7 +312,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
 
     # The same rows as in the search for ranges, so that Spark deals the texts out only once.
     joined = _identified(documents).select("doc_id", "text").join(repeated_ranges(documents), "doc_id", "left")
-    nameless = documents.where("doc_id is null").select("doc_id", "text", *(F.lit(None).cast("array<binary>").alias(name) for name in ("starts", "sizes")))
+    nameless = documents.where("doc_id is null").select("doc_id", "text", *(F.lit(None).cast("array<int>").alias(name) for name in ("starts", "sizes")))
     joined = joined.unionByName(nameless)
     return joined.mapInPandas(run, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 

@@ -35,6 +35,11 @@ def _bucket(micros: Column, width_us: int) -> Column:
     return F.floor(micros / F.lit(width_us)).cast("long")
 
 
+def time_bucket(micros: Column, seconds: int) -> Column:
+    """Number of the stretch of ``seconds`` that a time in microseconds falls into."""
+    return _bucket(micros, seconds * _MICROS_PER_SECOND)
+
+
 def validity_intervals(
     versions: DataFrame,
     keys: Sequence[str],

@@ -10,6 +10,7 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventweave.jobs import streams
 from eventweave.operators.project import rekey
@@ -91,3 +92,32 @@ def test_late_data_reports_every_micro_batch(spark):
         append_end_markers(spark, path, n)
     report = streams.late_data(spark, paths)
     assert report.count() > 0 and report.columns[0] == "batch_id"
+
+
+def test_busy_host_is_paired_in_several_tasks_and_its_state_shrinks(spark):
+    """One host alone, over days: its rows are dealt over tasks by time, each pair forms once, and old rows leave the state."""
+    from eventweave.streaming.live import live_interval_join
+    from eventweave.streaming.runner import run_to_end
+
+    paths = []
+    for side, step in (("a", 7), ("b", 11)):
+        path = new_folder(spark, side)
+        for day in range(4):
+            times = [day * 1440 + minute for minute in range(0, 1440, step)]
+            rows = spark.createDataFrame([("busy", m, BASE + dt.timedelta(minutes=m)) for m in times], "host STRING, m INT, t TIMESTAMP")
+            rows.coalesce(1).write.mode("append").parquet(path)
+        paths.append(path)
+    schema = spark.read.parquet(paths[0]).schema
+    a, b = (
+        spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(path).withWatermark("t", "1 hour").toDF(*[f"{side}_{c}" for c in ("host", "m", "t")])
+        for side, path in zip("ab", paths)
+    )
+    pairs = live_interval_join(a, b, [("a_host", "b_host")], left_time="a_t", right_time="b_t", within_seconds=7200, by_time=True)
+    out = new_folder(spark, "pairs")
+    query = run_to_end(pairs.withColumn("task", F.spark_partition_id()), checkpoint=f"{out}-checkpoint", path=out)
+    got = spark.read.parquet(out)
+    left, right = ([m for m in range(0, 5760) if m % 1440 % step == 0] for step in (7, 11))
+    assert Counter((r["a_m"], r["b_m"]) for r in got.collect()) == Counter((m, n) for m in left for n in right if abs(m - n) <= 120)
+    assert got.select("task").distinct().count() > 1
+    held = [progress["stateOperators"][0]["numRowsTotal"] for progress in query.recentProgress if progress["stateOperators"]]
+    assert held[-1] < 0.7 * (len(left) + len(right))

@@ -14,7 +14,9 @@ from __future__ import annotations
 import codecs
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -31,32 +33,54 @@ SPACE = "▁"
 # Texts are encoded and compared in stretches of about so many characters, cut at a space.
 STRETCH_CHARS = 1_000_000
 _CACHED_PARTS = 500_000
-_CACHED_CHARS = 64
+_SHORT_CHARS = 64  # longer parts are not remembered either
 # Kinds of pieces in a model file.
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 
 codecs.register_error("each_byte", lambda error: ("\ufffd", error.start + 1))
 
 
-def joined_by_score(symbols: list[str], scores: dict[str, float]) -> list[str]:
-    """Joins neighbouring symbols into pieces, best score first, until no two neighbours make a piece."""
-    size = len(symbols)
+def joined_by_score(text: str, order: dict[str, int]) -> list[str]:
+    """Joins neighbouring characters and pieces, best score first, until no two neighbours make a piece.
+
+    ``order`` numbers the pieces from the best score on.
+    """
+    return _joined_short(text, order) if len(text) <= _SHORT_CHARS else _joined_long(text, order)
+
+
+def _joined_short(text: str, order: dict[str, int]) -> list[str]:
+    """The agenda as a plain list: for a word, looking through it costs less than keeping a heap."""
+    symbols, none = list(text), len(order)
+    agenda = [order.get(left + right, none) for left, right in zip(text, text[1:])]
+    while agenda and (best := min(agenda)) < none:
+        at = agenda.index(best)
+        symbols[at : at + 2] = (joined := symbols[at] + symbols[at + 1],)
+        del agenda[at]
+        if at:
+            agenda[at - 1] = order.get(symbols[at - 1] + joined, none)
+        if at < len(agenda):
+            agenda[at] = order.get(joined + symbols[at + 1], none)
+    return symbols
+
+
+def _joined_long(text: str, order: dict[str, int]) -> list[str]:
+    symbols, size = list(text), len(text)
     before, after = list(range(-1, size - 1)), list(range(1, size + 1))
 
-    def entry(left: int, right: int) -> tuple[float, int, int, str] | None:
+    def entry(left: int, right: int) -> tuple[int, int, int, str] | None:
         if left < 0 or right >= size:
             return None
-        text = symbols[left] + symbols[right]
-        return (-scores[text], left, right, text) if text in scores else None
+        joined = symbols[left] + symbols[right]
+        return (order[joined], left, right, joined) if joined in order else None
 
     agenda = [found for at in range(size - 1) if (found := entry(at, at + 1))]
     heapify(agenda)
     while agenda:
-        _, left, right, text = heappop(agenda)
+        _, left, right, joined = heappop(agenda)
         # Either symbol may have been joined to another since the pair was entered.
-        if not symbols[left] or not symbols[right] or symbols[left] + symbols[right] != text:
+        if not symbols[left] or not symbols[right] or symbols[left] + symbols[right] != joined:
             continue
-        symbols[left], symbols[right] = text, ""
+        symbols[left], symbols[right] = joined, ""
         after[left] = after[right]
         if after[left] < size:
             before[after[left]] = left
@@ -87,7 +111,10 @@ class PieceVocabulary(dict):
         ):
             raise ValueError(f"{path} is not a plain merge-type vocabulary")
         self.texts = [piece.piece if piece.type == _NORMAL else "" for piece in model.pieces]
-        self.scores = {piece.piece: piece.score for piece in model.pieces if piece.type == _NORMAL}
+        scores = {piece.piece: piece.score for piece in model.pieces if piece.type == _NORMAL}
+        # Pieces of equal score share a number, so that the leftmost pair comes first.
+        places = {score: place for place, score in enumerate(sorted(set(scores.values()), reverse=True))}
+        self.order = {text: places[score] for text, score in scores.items()}
         self.ids = {piece.piece: number for number, piece in enumerate(model.pieces) if piece.type == _NORMAL}
         self.unknown = next(number for number, piece in enumerate(model.pieces) if piece.type == _UNKNOWN)
         self.texts[self.unknown] = " ⁇ "
@@ -95,21 +122,29 @@ class PieceVocabulary(dict):
         for value, number in self.bytes.items():
             # Python's stand-in for a byte outside a character: encoding gives the byte back.
             self.texts[number] = bytes([value]).decode("ascii", "surrogateescape")
-        longer = [text for text in self.scores if len(text) > 1]
-        letters = "".join(re.escape(letter) for letter in sorted(set("".join(longer)) - {SPACE}))
-        # A part is a word with the spaces before it, or spaces alone, or a character that joins no other.
+        longer = [text for text in scores if len(text) > 1]
+        joining = sorted(set("".join(longer)) - {SPACE})
+        kinds = ["".join(re.escape(letter) for letter in joining if letter.isalpha() == kind) for kind in (True, False)]
+        if any(one != SPACE != other and one.isalpha() != other.isalpha() for text in longer for one, other in zip(text, text[1:])):
+            kinds = ["".join(kinds)]
+        # A part is a run of letters or of other signs with the spaces before it, or spaces alone, or a character that joins no other.
         apart = all(SPACE not in text.lstrip(SPACE) for text in longer)
-        self.parts = re.compile(f"{SPACE}*[{letters}]+|{SPACE}+|." if apart and letters else ".+", re.DOTALL)
+        runs = "|".join(f"[{kind}]+" for kind in kinds if kind)
+        self.parts = re.compile(f"{SPACE}*(?:{runs})|{SPACE}+|." if apart and runs else ".+", re.DOTALL)
         self.cut = re.compile(f"(?<=[^{SPACE} ])[{SPACE} ]" if apart else r"(?!)")
 
-    def _id_of(self, symbol: str) -> list[int]:
-        if symbol in self.ids:
-            return [self.ids[symbol]]
+    def _other_ids(self, symbol: str) -> list[int]:
         return [self.bytes[value] for value in symbol.encode()] if self.bytes else [self.unknown]
 
     def __missing__(self, part: str) -> bytes:
-        ids = np.array([number for symbol in joined_by_score(list(part), self.scores) for number in self._id_of(symbol)], np.int32).tobytes()
-        if len(part) <= _CACHED_CHARS:
+        numbers = array("i")
+        for symbol in joined_by_score(part, self.order):
+            if symbol in self.ids:
+                numbers.append(self.ids[symbol])
+            else:
+                numbers.extend(self._other_ids(symbol))
+        ids = numbers.tobytes()
+        if len(part) <= _SHORT_CHARS:
             if len(self) > _CACHED_PARTS:
                 self.clear()
             self[part] = ids
@@ -135,6 +170,12 @@ class PieceVocabulary(dict):
         return (text[1:] if text.startswith(SPACE) else text).replace(SPACE, " ")
 
 
+@lru_cache(maxsize=1)
+def _vocabulary(path: str) -> PieceVocabulary:
+    """A Python worker reads the file once and keeps the parts it has seen for its next tasks."""
+    return PieceVocabulary(path)
+
+
 def encode_documents(documents: DataFrame, tokenizers: str | None = None, model_file: str = MODEL_FILE) -> DataFrame:
     """Per document row: doc_id, ids, their text decoded again, and whether the library gives the same for both.
 
@@ -149,27 +190,30 @@ def encode_documents(documents: DataFrame, tokenizers: str | None = None, model_
         import sentencepiece
 
         path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], model_file)
-        vocabulary = PieceVocabulary(path)
+        vocabulary = _vocabulary(path)
         library = sentencepiece.SentencePieceProcessor(model_file=path)
         for batch in batches:
             texts = [text or "" for text in batch.column("text").to_pylist()]
             for part in batches_by_size([len(text) for text in texts], STRETCH_CHARS):
-                ids, sizes, decoded, agrees = [], [], [], []
-                for text in texts[part]:
-                    stretches = list(vocabulary.stretches(text))
-                    own = [vocabulary.encode(stretch) for stretch in stretches]
-                    given = library.encode(stretches, num_threads=1)
-                    read = library.decode(given)
-                    same = all(map(np.array_equal, own, given))
-                    ids.extend(own if same else (np.array(found, np.int32) for found in given))
-                    sizes.append(sum(map(len, given)))
-                    agrees.append(same and list(map(vocabulary.decode, given)) == read)
-                    decoded.append(" ".join(read))
-                offsets = np.cumsum([0, *sizes]).astype(np.int32)
-                values = pa.array(np.concatenate(ids), pa.int32())
+                stretches = [list(vocabulary.stretches(text)) for text in texts[part]]
+                every = [stretch for own in stretches for stretch in own]
+                given = library.encode(every, num_threads=1)
+                read = library.decode(given)
+                ids = list(map(vocabulary.encode, every))
+                same = [own.tolist() == right for own, right in zip(ids, given)]
+                ids = [own if right else np.array(other, np.int32) for own, other, right in zip(ids, given, same)]
+                same = [ok and vocabulary.decode(other) == text for ok, other, text in zip(same, given, read)]
+                ends = np.cumsum([0, *map(len, stretches)])
+                offsets = np.cumsum([0, *map(len, ids)])[ends].astype(np.int32)
+                spans = list(zip(ends[:-1].tolist(), ends[1:].tolist()))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(part.start, part.stop - part.start), pa.ListArray.from_arrays(offsets, values), pa.array(decoded, pa.string()), pa.array(agrees, pa.bool_())],
-                    ["doc_id", "ids", "decoded", "agrees"],
+                    [
+                        batch.column("doc_id").slice(part.start, part.stop - part.start),
+                        pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids), pa.int32())),
+                        pa.array([" ".join(read[start:end]) for start, end in spans], pa.string()),
+                        pa.array([all(same[start:end]) for start, end in spans], pa.bool_()),
+                    ],
+                    schema.names,
                 )
 
     return documents.select("doc_id", "text").mapInArrow(run, schema)

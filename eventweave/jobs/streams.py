@@ -26,11 +26,12 @@ from eventweave.operators.tables import latest_by_key
 from eventweave.plans import payments as P
 from eventweave.plans import processes as PR
 from eventweave.plans import telemetry as T
-from eventweave.schemas import PAYMENT_KEY, RECORD_ORDER
+from eventweave.schemas import PAYMENT_KEY, PROCSTART, RECORD_ORDER
 from eventweave.session import new_folder
 from eventweave.sinks.avro import read_avro_stream
 from eventweave.sinks.keyed_table import KeyedTable
-from eventweave.sources.log import read_log_stream
+from eventweave.sinks.log_writer import LiveLog, json_value, key_partition
+from eventweave.sources.log import read_log, read_log_stream
 from eventweave.streaming import flow, live
 from eventweave.streaming.runner import ProgressLog, query_id, run_to_end, watermarked
 from eventweave.streaming.stored import StoredStreams
@@ -176,6 +177,23 @@ def derived_stream(spark: SparkSession, logs: Logs, store: str | None = None) ->
     return run_and_read(reader, f"{PROCSTART_BY_HOST}-copy", store)
 
 
+def json_sink(spark: SparkSession, logs: Logs, store: str | None = None, partitions: int = 8, stop_after_batches: int | None = None) -> DataFrame:
+    """Live process starts written back as a JSON log keyed by host, in ``partitions`` log partitions; returns the log."""
+    starts = rekey(T.procstarts(_stream(spark, logs, INGRESS, None)), T.HOST)
+    records = starts.select(
+        F.encode("_rowkey", "UTF-8").alias("key"),
+        F.encode(json_value([f.name for f in PROCSTART.fields]), "UTF-8").alias("value"),
+        F.lit(PROCSTART_BY_HOST).alias("topic"),
+        key_partition(F.col("_rowkey"), partitions).alias("partition"),
+        F.col("_rowtime").alias("timestamp"),
+        "_partition", "_offset",
+    )
+    store = _store(spark, store)
+    log = LiveLog(spark, f"{store}/{PROCSTART_BY_HOST}_json")
+    _run_maybe_interrupted(records, f"{store}/{PROCSTART_BY_HOST}_json-checkpoint", lambda batch, number: log.append(batch, number, ["_partition", "_offset"]), stop_after_batches)
+    return read_log(spark, log.batches.path)
+
+
 def push_query(
     spark: SparkSession,
     logs: Logs,

@@ -54,6 +54,10 @@ class Manifest:
             self.files.delete(staged, False)
             raise WriteConflict(f"version {number} of {self.folder} exists")
 
+    def exists(self, path: str) -> bool:
+        """Whether a file or folder is there, also one that Spark's readers skip."""
+        return self.files.exists(self.jvm.org.apache.hadoop.fs.Path(path))
+
     def subfolders(self, folder: str) -> list[str]:
         """Names of the folders directly below ``folder``."""
         return [status.getPath().getName() for status in self.files.listStatus(self.jvm.org.apache.hadoop.fs.Path(folder)) if status.isDirectory()]

@@ -23,13 +23,13 @@ def read_log(spark: SparkSession, path: str, spread_over: int | None = None) ->
     tasks. A log stored as one large row group is one task; ``spread_over``
     deals its records to that many tasks first, at the price of a shuffle.
     """
-    log = spark.read.schema(LOG_SCHEMA).parquet(path).select(*LOG_COLUMNS)
+    log = spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(path).select(*LOG_COLUMNS)
     return log.repartition(spread_over) if spread_over else log
 
 
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Reads a log folder as a stream; new files are picked up in arrival order."""
-    reader = spark.readStream.schema(LOG_SCHEMA)
+    reader = spark.readStream.schema(LOG_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path).select(*LOG_COLUMNS)

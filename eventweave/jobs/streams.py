@@ -28,10 +28,12 @@ from eventweave.plans import processes as PR
 from eventweave.plans import telemetry as T
 from eventweave.schemas import PAYMENT_KEY, PROCSTART, RECORD_ORDER
 from eventweave.session import new_folder
-from eventweave.sinks.avro import read_avro_stream
-from eventweave.sinks.keyed_table import KeyedTable
+from eventweave.sinks.avro import AVRO_FORMAT, AvroStream, read_avro_stream
+from eventweave.sinks.jdbc import LiveTable
+from eventweave.sinks.keyed_table import KeyedTable, null_key
 from eventweave.sinks.log_writer import LiveLog, json_value, key_partition
 from eventweave.sources.log import read_log, read_log_stream
+from eventweave.sources.queue import payload_text
 from eventweave.streaming import flow, live
 from eventweave.streaming.runner import ProgressLog, query_id, run_to_end, watermarked
 from eventweave.streaming.stored import StoredStreams
@@ -268,6 +270,34 @@ def payments_to_table_live(spark: SparkSession, logs: Logs, target: KeyedTable,
     return checkpoint
 
 
+def payments_flow_live(spark: SparkSession, messages: DataFrame, target: LiveTable, store: str, stop_after_batches: int | None = None) -> DataFrame:
+    """Queue messages carried live through a landed log and an Avro stream of payments into a database table.
+
+    Each step resumes from ``store``. Rows with a NULL key part go to the folder
+    ``payment_rejects`` of the store. Returns the database table.
+    """
+    landed = LiveLog(spark, f"{store}/landed")
+    records = messages.where(F.col("payload").isNotNull()).select(
+        F.encode("payload_encoding", "UTF-8").alias("key"), F.encode("payload", "UTF-8").alias("value"),
+        F.lit("ingress").alias("topic"), F.lit(0).alias("partition"), F.lit(None).cast("timestamp").alias("timestamp"),
+    )
+    _run_maybe_interrupted(records, f"{store}/landed-checkpoint", lambda batch, number: landed.append(batch, number, ["value", "key"]), stop_after_batches)
+
+    text = payload_text(F.col("value").cast("string"), F.col("key").cast("string"))
+    payments = P.transactions(read_log_stream(spark, landed.batches.path).withColumn("value", text))
+    stream = AvroStream(spark, f"{store}/payments")
+    folder = stream.open("queue", payments.schema)
+    run_to_end(payments, checkpoint=f"{store}/payments-checkpoint", path=folder, fmt=AVRO_FORMAT)
+
+    def deliver(batch: DataFrame, number: int) -> None:
+        batch.where(null_key(target.key)).write.mode("overwrite").parquet(f"{store}/payment_rejects/batch={number}")
+        target.deliver(batch, number)
+
+    delivered = spark.readStream.format(AVRO_FORMAT).schema(stream.schema()).load(folder)
+    _run_maybe_interrupted(delivered, f"{store}/delivered-checkpoint", deliver, stop_after_batches)
+    return target.read().select(*P.TRANSACTION_COLUMNS)
+
+
 def _run_maybe_interrupted(stream: DataFrame, checkpoint: str, write, stop_after_batches: int | None) -> None:
     if stop_after_batches is None:
         run_to_end(stream, checkpoint=checkpoint, foreach_batch=write)

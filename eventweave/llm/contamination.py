@@ -14,16 +14,17 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweave.llm.words import split_words
+from eventweave.llm.words import map_with_ids, split_words, utf8
 from eventweave.session import table_path
 
 WINDOW_WORDS = 10
 # One broadcast holds at most so many bytes of benchmark text; more items take more passes.
 MAX_PATTERN_BYTES = 16 * 2**20
-_SCHEMA = "doc_id bigint, n_words bigint, spans array<struct<start:bigint,end:bigint>>, items array<string>"
+_FIELDS = "text_key string, n_words bigint, spans array<struct<start:bigint,end:bigint>>, items array<string>"
 
 
 class PatternTables:
@@ -82,7 +83,7 @@ def search(text: str | None, tables: list[PatternTables]) -> tuple[int, list[tup
     return len(words), spans, {item for _, _, items in found for item in items if item is not None}
 
 
-def _search_block(documents: DataFrame, items: list[tuple[str | None, str | None]], window: int) -> DataFrame:
+def _search_block(documents: DataFrame, items: list[tuple[str | None, str | None]], window: int, several: bool) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(items)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -92,13 +93,14 @@ def _search_block(documents: DataFrame, items: list[tuple[str | None, str | None
             yield pd.DataFrame(
                 {
                     "doc_id": batch.doc_id,
+                    "text_key": [xxhash.xxh128_hexdigest(utf8(text)) for text in batch.text] if several else None,
                     "n_words": [row[1] for row in rows],
                     "spans": [[{"start": start, "end": end} for start, end in row[2]] for row in rows],
                     "items": [sorted(row[3]) for row in rows],
                 }
             )
 
-    return documents.select("doc_id", "text").mapInPandas(run, _SCHEMA)
+    return map_with_ids(documents.select("doc_id", "text"), run, _FIELDS)
 
 
 def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[str | None, str | None]]]:
@@ -115,20 +117,24 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = WIND
 
     ``documents`` needs doc_id and text, ``benchmark`` item_id and text; other columns are ignored.
     NULL, empty and word-less texts have no words, match nothing and are never matched. Rows of the
-    benchmark that repeat an id belong to one item; an item without an id marks words but is not listed. Repeated document ids are merged into one row
-    only when the benchmark is too large for one broadcast; then all rows of an id must be equal.
+    benchmark that repeat an id belong to one item; an item without an id marks words but is not listed. Every document row
+    counts by itself, also where ids repeat or are NULL.
     """
-    parts = [_search_block(documents, items, window) for items in _item_blocks(benchmark)]
+    blocks = list(_item_blocks(benchmark))
+    parts = [_search_block(documents, items, window, len(blocks) > 1) for items in blocks]
     if len(parts) == 1:
-        return parts[0]
+        return parts[0].drop("text_key")
     merged = parts[0]
     for part in parts[1:]:
         merged = merged.unionByName(part)
-    return merged.groupBy("doc_id").agg(
+    # Rows of equal id and text have equal results; each gets its own again.
+    found = merged.groupBy("doc_id", "text_key").agg(
+        (F.count("*") / len(parts)).cast("int").alias("copies"),
         F.max("n_words").alias("n_words"),
         _merge_spans(F.array_sort(F.flatten(F.collect_list("spans")))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
     )
+    return found.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("doc_id", "n_words", "spans", "items")
 
 
 def _merge_spans(spans):

@@ -18,20 +18,36 @@ from pyspark.sql import functions as F
 
 from eventweave.llm.crf import ChainModel, hashed
 from eventweave.llm.labelled import fold, sample_per_label
-from eventweave.llm.words import batches_by_size, split_words
+from eventweave.llm.words import batches_by_size, map_with_ids, split_words
 from eventweave.session import table_path
 
 SAMPLE_PER_LANGUAGE = 400
 HELD_OUT = (4, 2)  # number of folds and the fold that training leaves out
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
+WORD_BYTES = 24
+# At most WORD_BYTES bytes that end where a character does.
+_PARTS = re.compile(rb"(?s).{1,%d}(?![\x80-\xbf])" % WORD_BYTES)
 _SLICE_CHARS = 8_000_000
 _TRAINING_WORDS = 1_000_000
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; signs such as Ⅷ or ² are numbers."""
+    return any(match[0].isalpha() for match in _LETTER.finditer(text))
+
+
+def _chain_words(text: str | None) -> list[bytes]:
+    """Words in lower case. Longer ones, such as a sentence in a script without blanks, are cut between characters."""
+    words = split_words(text and text.lower())
+    if all(len(word) <= WORD_BYTES for word in words):
+        return words
+    return [part for word in words for part in (_PARTS.findall(word) if len(word) > WORD_BYTES else (word,))]
+
+
 def word_features(word: bytes) -> list[int]:
     """Whole word, affixes of up to four bytes, and byte pairs and triples."""
-    edged = b"^" + word[:24] + b"$"
+    edged = b"^" + word + b"$"
     return hashed(
         [b"=" + word]
         + [b"<" + word[:size] for size in (1, 2, 3, 4)]
@@ -62,7 +78,7 @@ def switched_sequences(texts: dict[str, list[list[bytes]]], seed: int = 11) -> l
 
 def fit_identifier(texts: dict[str, list[str | None]]) -> ChainModel:
     """Field with one state per language, from texts by language."""
-    words = {language: [split_words(text and text.lower()) for text in part] for language, part in texts.items()}
+    words = {language: [_chain_words(text) for text in part] for language, part in texts.items()}
     sequences, total = [], 0
     for sequence in switched_sequences(words):
         if total >= _TRAINING_WORDS:
@@ -99,15 +115,15 @@ def identify(documents: DataFrame, model: ChainModel) -> DataFrame:
         states = shared.value.states
         for batch in batches:
             for part in batches_by_size([len(text or "") for text in batch.text], _SLICE_CHARS):
-                texts = [text if text and states and _LETTER.search(text) else None for text in batch.text.iloc[part]]
+                texts = [text if text and states and has_letter(text) else None for text in batch.text.iloc[part]]
                 languages, scores = [], []
-                for text, chances in zip(texts, tagger.tag([split_words(text and text.lower()) for text in texts])):
+                for text, chances in zip(texts, tagger.tag([_chain_words(text) for text in texts])):
                     mean = chances.mean(axis=0) if text and len(chances) else None
                     languages.append(UNKNOWN if mean is None else states[int(mean.argmax())])
                     scores.append(0.0 if mean is None else min(1.0, float(mean.max())))
                 yield pd.DataFrame({"doc_id": batch.doc_id.iloc[part].tolist(), "lang_pred": languages, "score": scores})
 
-    return documents.select("doc_id", "text").mapInPandas(run, "doc_id bigint, lang_pred string, score double")
+    return map_with_ids(documents.select("doc_id", "text"), run, "lang_pred string, score double")
 
 
 def document_language(spark: SparkSession, folder: str) -> DataFrame:

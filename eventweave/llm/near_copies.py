@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweave.llm.components import components
-from eventweave.llm.words import WordHashes, mixed, shingles, split_words, stored
+from eventweave.llm.words import WordHashes, map_with_ids, mixed, shingles, split_words, stored
 from eventweave.session import table_path
 
 SIMILARITY = 0.8
@@ -68,7 +68,7 @@ def _signatures(documents: DataFrame, trees: int, length: int) -> DataFrame:
                 rows.append((doc, document, text_set(runs), signature(runs, trees, length) if len(runs) else None))
             yield pd.DataFrame(rows, columns=["doc_id", "document", "text_set", "keys"])
 
-    return documents.select("doc_id", _document_key().alias("document"), "text").mapInPandas(run, "doc_id bigint, document bigint, text_set bigint, keys array<bigint>")
+    return map_with_ids(documents.select("doc_id", _document_key().alias("document"), "text"), run, "document bigint, text_set bigint, keys array<bigint>")
 
 
 def _shingle_sets(documents: DataFrame) -> DataFrame:

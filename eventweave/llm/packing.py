@@ -14,6 +14,7 @@ import base64
 import os
 from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 from zlib import crc32
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventweave.llm.words import stored
+from eventweave.llm.words import map_with_ids, stored
 from eventweave.session import table_path
 
 SEQUENCE_TOKENS = 1024
@@ -31,11 +32,12 @@ END_OF_DOCUMENT = 2
 # rest, of every length, leave the last fillings enough choice to waste next to nothing.
 ROUNDED_SHARE = 0.5
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+VOCABULARY_FILE = "byte_bpe_50k.json"
 # Split pattern that belongs to the rank file.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Token that the vocabulary adds to the ranks; it is found wherever a text spells it out.
 ADDED_TOKENS = {"<|endoftext|>": 50256}
-_PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, part int, place bigint"
+_PIECES = "piece int, start bigint, length bigint, ids_crc32 bigint, part int, place bigint"
 
 
 def load_encoding(folder: str):
@@ -47,20 +49,44 @@ def load_encoding(folder: str):
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=ADDED_TOKENS)
 
 
+class TokenIds:
+    """Ids of texts by the vocabulary in a tokenizer folder.
+
+    Both libraries give the same ids. tiktoken is faster, but its split pattern gives up on a very
+    long run of blanks; such a text goes to tokenizers.
+    """
+
+    def __init__(self, folder: str):
+        self.folder = folder
+        self.encoding = load_encoding(folder)
+
+    @cached_property
+    def tokenizer(self):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(os.path.join(self.folder, VOCABULARY_FILE))
+
+    def of(self, text: str) -> list[int]:
+        try:
+            return self.encoding.encode(text, allowed_special="all")
+        except ValueError:
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def tokenized_pieces(documents: DataFrame, tokenizers: str | None = None, limit: int = SEQUENCE_TOKENS) -> DataFrame:
     """Pieces of at most ``limit`` tokens; only a document's first piece may be shorter than the limit.
 
     Each document's ids end with ``END_OF_DOCUMENT``; a NULL or empty text is that id alone.
-    ``tokenizers`` names the folder with the rank file on every worker (default: TOKENIZER_DIR).
+    ``tokenizers`` names the folder with both vocabulary files on every worker (default: TOKENIZER_DIR).
     ``part`` and ``place`` number the pieces of one length within a task.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = load_encoding(tokenizers or os.environ["TOKENIZER_DIR"])
+        ids_of = TokenIds(tokenizers or os.environ["TOKENIZER_DIR"]).of
         part, used = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []
             for doc, text in zip(batch.doc_id, batch.text):
-                ids = np.array([*encoding.encode(text or "", allowed_special="all"), END_OF_DOCUMENT], "<u4")
+                ids = np.array([*ids_of(text or ""), END_OF_DOCUMENT], "<u4")
                 start, end = 0, (len(ids) - 1) % limit + 1
                 piece = 0
                 while start < len(ids):
@@ -70,7 +96,7 @@ def tokenized_pieces(documents: DataFrame, tokenizers: str | None = None, limit:
                     start, end, piece = end, end + limit, piece + 1
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "part", "place"])
 
-    return documents.select("doc_id", "text").mapInPandas(run, _PIECES)
+    return map_with_ids(documents.select("doc_id", "text"), run, _PIECES)
 
 
 def best_filling(lengths: np.ndarray, prices: np.ndarray, limit: int) -> Counter:

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweave.llm.words import batches_by_size
+from eventweave.llm.words import batches_by_size, map_with_ids
 from eventweave.session import table_path
 
 # A subtree on so many different pages of a host is part of its template.
@@ -35,7 +35,7 @@ _CLASS = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+
 _HIDDEN = re.compile(r"\shidden(?=[\s=/]|\Z)|display\s*:\s*none", re.I)
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_DROPPED = frozenset("nav footer aside form button select menu dialog svg object audio video canvas head".split())
+_DROPPED = frozenset("nav footer aside button select menu dialog svg object audio video canvas head".split())
 _DROPPED_CLASSES = frozenset(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus footer masthead menu modal nav "
     "navbar navigation newsletter notice popup promo related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
@@ -52,12 +52,12 @@ _SLICE_CHARS = 8_000_000
 
 
 class Element:
-    """An open element: where it starts, whether its text is left out, and whether it lies in the article."""
+    """An open element: where it starts, whether its text is left out, and whether it lies in the article or in a form."""
 
-    __slots__ = ("name", "start", "dropped", "article", "number")
+    __slots__ = ("name", "start", "dropped", "article", "form", "number")
 
-    def __init__(self, name: str, start: int, dropped: bool, article: bool, number: int):
-        self.name, self.start, self.dropped, self.article, self.number = name, start, dropped, article, number
+    def __init__(self, name: str, start: int, dropped: bool, article: bool, form: bool, number: int):
+        self.name, self.start, self.dropped, self.article, self.form, self.number = name, start, dropped, article, form, number
 
 
 def _is_dropped(name: str, attributes: str, article: bool) -> bool:
@@ -79,17 +79,18 @@ def parse(html: str) -> list[tuple[str, list[int]]]:
     """Blocks of main text, each with the hashes of the elements that hold it: all outside the article, containers inside.
 
     Where the page has an ``article`` or ``main`` element, only text inside such elements
-    counts. Unclosed elements end with their parent.
+    counts. Text in forms is left out, unless the whole page stands in one or an article begins
+    inside it. Unclosed elements end with their parent.
     """
-    stack: list[Element] = [Element("", 0, False, False, 0)]
-    blocks: list[tuple[str, bool, tuple[int, ...]]] = []
+    stack: list[Element] = [Element("", 0, False, False, False, 0)]
+    blocks: list[tuple[str, bool, bool, tuple[int, ...]]] = []
     pieces: list[str] = []
     hashes: dict[int, int] = {}
     elements, has_article, at = 0, False, 0
 
     def end_block() -> None:
         if text := " ".join("".join(pieces).split()):
-            blocks.append((text, stack[-1].article, tuple(element.number for element in stack)))
+            blocks.append((text, stack[-1].article, stack[-1].form, tuple(element.number for element in stack)))
         pieces.clear()
 
     def close(count: int, end: int) -> None:
@@ -137,11 +138,14 @@ def parse(html: str) -> list[tuple[str, list[int]]]:
         top = stack[-1]
         elements += 1
         has_article = has_article or name in _ARTICLE and not top.dropped
-        stack.append(Element(name, match.start(), top.dropped or dropped, top.article or name in _ARTICLE, elements))
+        form = name == "form" or top.form and name not in _ARTICLE
+        stack.append(Element(name, match.start(), top.dropped or dropped, top.article or name in _ARTICLE, form, elements))
     read(html[at:])
     end_block()
     close(len(stack) - 1, len(html))
-    return [(text, [hashes[number] for number in path if number in hashes]) for text, article, path in blocks if article or not has_article]
+    main = [(text, form, path) for text, article, form, path in blocks if article or not has_article]
+    wrapped = all(form for _, form, _ in main)
+    return [(text, [hashes[number] for number in path if number in hashes]) for text, form, path in main if wrapped or not form]
 
 
 def _text_blocks(pages: DataFrame) -> DataFrame:
@@ -155,8 +159,8 @@ def _text_blocks(pages: DataFrame) -> DataFrame:
                 content = [xxhash.xxh32_intdigest("\n\n".join(blocks).encode("utf-8", "replace")) for blocks in texts]
                 yield rows[["page_id", "url", "host", "page"]].assign(texts=texts, holders=[[hashes for _, hashes in blocks] for blocks in parsed], content=content)
 
-    fields = ", ".join(f"{name} {pages.schema[name].dataType.simpleString()}" for name in ("page_id", "url"))
-    return pages.select("page_id", "url", "host", "page", "html").mapInPandas(run, f"{fields}, host string, page bigint, texts array<string>, holders array<array<bigint>>, content bigint")
+    fields = f"url {pages.schema['url'].dataType.simpleString()}"
+    return map_with_ids(pages.select("page_id", "url", "host", "page", "html"), run, f"{fields}, host string, page bigint, texts array<string>, holders array<array<bigint>>, content bigint", "page_id")
 
 
 def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:

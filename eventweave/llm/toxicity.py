@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from eventweave.llm.crf import ChainModel, hashed
 from eventweave.llm.labelled import fold, sample_per_label
-from eventweave.llm.words import batches_by_size, split_words
+from eventweave.llm.words import batches_by_size, map_with_ids, split_words
 from eventweave.session import table_path
 
 TOXIC_SCORE = 0.7
@@ -111,7 +111,7 @@ def tag_toxic(documents: DataFrame, model: ChainModel) -> DataFrame:
                     spans.append([{"start": places[at].start(), "end": places[at].end(), "chance": float(toxic[at])} for at in np.flatnonzero(toxic >= 0.5)] if places else [])
                 yield pd.DataFrame({"doc_id": batch.doc_id.iloc[part].tolist(), "score": scores, "spans": spans})
 
-    return documents.select("doc_id", "text").mapInPandas(run, f"doc_id bigint, score double, spans {SPAN}")
+    return map_with_ids(documents.select("doc_id", "text"), run, f"score double, spans {SPAN}")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventweave.session import new_folder
 
@@ -86,6 +88,15 @@ def shingles(word_hashes: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(mixed(runs))
 
 
+def map_with_ids(frame: DataFrame, run: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], fields: str, identifier: str = "doc_id") -> DataFrame:
+    """``mapInPandas`` for a function that passes ids on, to rows of the id and ``fields``.
+
+    Ids travel as text: beside a NULL, pandas would round large ones.
+    """
+    found = frame.withColumn(identifier, F.col(identifier).cast("string")).mapInPandas(run, f"{identifier} string, {fields}")
+    return found.withColumn(identifier, F.col(identifier).cast(frame.schema[identifier].dataType))
+
+
 def batches_by_size(sizes: Sequence[int], limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes sum to about ``limit`` at most; a larger item stands alone."""
     start = total = 0

@@ -270,7 +270,7 @@ def payments_to_table_live(spark: SparkSession, logs: Logs, target: KeyedTable,
     return checkpoint
 
 
-def payments_flow_live(spark: SparkSession, messages: DataFrame, target: LiveTable, store: str, stop_after_batches: int | None = None) -> DataFrame:
+def payments_flow_live(spark: SparkSession, messages: DataFrame, target: LiveTable, store: str, stop_after_batches: int | None = None, partitions: int = 8) -> DataFrame:
     """Queue messages carried live through a landed log and an Avro stream of payments into a database table.
 
     Each step resumes from ``store``. Rows with a NULL key part go to the folder
@@ -279,7 +279,7 @@ def payments_flow_live(spark: SparkSession, messages: DataFrame, target: LiveTab
     landed = LiveLog(spark, f"{store}/landed")
     records = messages.where(F.col("payload").isNotNull()).select(
         F.encode("payload_encoding", "UTF-8").alias("key"), F.encode("payload", "UTF-8").alias("value"),
-        F.lit("ingress").alias("topic"), F.lit(0).alias("partition"), F.lit(None).cast("timestamp").alias("timestamp"),
+        F.lit("ingress").alias("topic"), F.pmod(F.xxhash64("payload"), F.lit(partitions)).cast("int").alias("partition"), F.current_timestamp().alias("timestamp"),
     )
     _run_maybe_interrupted(records, f"{store}/landed-checkpoint", lambda batch, number: landed.append(batch, number, ["value", "key"]), stop_after_batches)
 

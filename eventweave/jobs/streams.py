@@ -15,6 +15,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,8 @@ from eventweave.sinks.log_writer import LiveLog, json_value, key_partition
 from eventweave.sources.log import read_log, read_log_stream
 from eventweave.sources.queue import payload_text
 from eventweave.streaming import flow, live
-from eventweave.streaming.runner import ProgressLog, query_id, run_to_end, watermarked
+from eventweave.streaming.late import PunctualLog
+from eventweave.streaming.runner import DEFAULT_LATENESS, ProgressLog, query_id, run_to_end, watermarked
 from eventweave.streaming.stored import StoredStreams
 
 # Allowed lateness when replaying stored logs, wide enough for their disorder.
@@ -153,6 +155,21 @@ def telemetry_flow_live(spark: SparkSession, logs: Logs, store: str | None = Non
     return flow.enriched_loads(spark, store)
 
 
+def late_rows(spark: SparkSession, logs: Logs, store: str | None = None, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """The telemetry flow under a short lateness, with the records that came too late for it kept.
+
+    Returns those records: topic, partition, offset, timestamp and value. What
+    the flow made of all others is its last stream in ``store``.
+    """
+    store = _store(spark, store)
+    split = {name: PunctualLog(spark, f"{store}/arrivals/{name}", lateness) for name in (INGRESS, MODLOAD, OSINFO)}
+    for name, log in split.items():
+        log.take(_stream(spark, logs, name, None), f"{store}/arrivals-checkpoint/{name}")
+    _run(flow.start_telemetry_flow(spark, *(log.in_time() for log in split.values()), store, lateness), None)
+    late = [log.records().where("late").select("topic", "partition", "offset", "timestamp", "value") for log in split.values()]
+    return reduce(DataFrame.unionByName, late)
+
+
 def processing_log_live(spark: SparkSession, logs: Logs, store: str | None = None, stop_after_batches: int | None = None) -> DataFrame:
     """All records of the logs kept with what became of them; returns the counts per topic and partition."""
     store = _store(spark, store)

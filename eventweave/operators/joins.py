@@ -25,14 +25,16 @@ from eventweave.schemas import RECORD_ORDER, ROWTIME
 
 _MICROS_PER_SECOND = 1_000_000
 DAY_SECONDS = 86_400
+# Time buckets of a lookup join: as many at most, or one a day if those are fewer.
+MOST_BUCKETS = 32
 
 
 def _micros(c: str | Column) -> Column:
     return F.unix_micros(F.col(c) if isinstance(c, str) else c)
 
 
-def _bucket(micros: Column, width_us: int) -> Column:
-    return F.floor(micros / F.lit(width_us)).cast("long")
+def _bucket(micros: Column, width_us: int | Column) -> Column:
+    return F.floor(micros / (width_us if isinstance(width_us, Column) else F.lit(width_us))).cast("long")
 
 
 def time_bucket(micros: Column, seconds: int) -> Column:
@@ -79,7 +81,7 @@ def lookup_join(
     versions: DataFrame,
     keys: Sequence[str],
     *,
-    until: Column | None = None,
+    span: Column | None = None,
     time_col: str = ROWTIME,
     version_time_col: str = ROWTIME,
     order: Sequence[str] = RECORD_ORDER,
@@ -93,46 +95,58 @@ def lookup_join(
     never match. ``versions`` holds the key columns, its ordering columns and the
     columns to attach, which must not clash with event columns except the keys.
 
-    ``until`` is a time that no event exceeds, such as the newest record time of
-    the events' log (see :func:`newest_time`); by default the events are read
-    once more to find it.
+    ``span`` holds the times between which all events lie, such as the oldest
+    and newest record time of their log (see :func:`time_span`); by default the
+    events are read once more to find them.
 
     Returns the event columns followed by the version's non-key columns,
     without the version's ordering columns.
 
-    Plan: versions become validity intervals, each key's newest one ending at
-    ``until``. Intervals are cut into time buckets and joined on
-    ``(key, bucket)``, so a busy key spreads over its buckets.
+    Plan: versions become validity intervals within ``span``. Intervals are cut
+    into time buckets and joined on ``(key, bucket)``, so a busy key spreads over
+    its buckets. Buckets widen with the span: a version never has more than
+    ``MOST_BUCKETS`` rows and one, so the table that Spark may broadcast stays in
+    proportion to the versions that it measured.
     """
     keys = list(keys)
-    order = list(order)
-    width = bucket_seconds * _MICROS_PER_SECOND
+    span = time_span(events, time_col) if span is None else span
+    v = versions_by_bucket(versions, keys, span, version_time_col, order, bucket_seconds).alias("_v")
+    e = events.withColumn("_t_us", _micros(time_col)).withColumn("_bucket", _bucket(F.col("_t_us"), _bucket_width(span, bucket_seconds))).alias("_e")
+    cond = [F.col(f"_e.{k}") == F.col(f"_v.{k}") for k in [*keys, "_bucket"]]
+    cond += [F.col("_e._t_us") >= F.col("_v._from_us"), F.col("_e._t_us") < F.col("_v._to_us")]
     payload = [c for c in versions.columns if c not in keys and c not in order and c != version_time_col]
-    until = newest_time(events, time_col) if until is None else until
+    return e.join(v, on=cond, how="inner").select(*[F.col(f"_e.{c}") for c in events.columns], *[F.col(f"_v.{c}") for c in payload])
+
+
+def _bucket_width(span: Column, least_seconds: int) -> Column:
+    return F.greatest(F.lit(least_seconds * _MICROS_PER_SECOND), F.ceil((_micros(span["last"]) - _micros(span["first"])) / F.lit(MOST_BUCKETS)))
 
+
+def versions_by_bucket(
+    versions: DataFrame,
+    keys: Sequence[str],
+    span: Column,
+    time_col: str = ROWTIME,
+    order: Sequence[str] = RECORD_ORDER,
+    bucket_seconds: int = DAY_SECONDS,
+) -> DataFrame:
+    """Each version once per time bucket of ``span`` in which it is valid: ``_bucket``, ``_from_us``, ``_to_us`` and its columns."""
+    keys, width = list(keys), _bucket_width(span, bucket_seconds)
     live = versions
     for k in keys:
         live = live.where(F.col(k).isNotNull())
-    intervals = validity_intervals(live, keys, version_time_col, order, bucket_seconds).select(
+    intervals = validity_intervals(live, keys, time_col, order, bucket_seconds).select(
         *keys,
-        _micros(version_time_col).alias("_from_us"),
-        F.coalesce(_micros("_valid_to"), _micros(until) + F.lit(1)).alias("_to_us"),
-        *payload,
+        F.greatest(_micros(time_col), _micros(span["first"])).alias("_from_us"),
+        F.least(_micros("_valid_to"), _micros(span["last"]) + F.lit(1)).alias("_to_us"),
+        *[c for c in versions.columns if c not in keys and c not in order and c != time_col],
     ).where(F.col("_to_us") > F.col("_from_us"))
-    v = intervals.withColumn(
-        "_bucket",
-        F.explode(F.sequence(_bucket(F.col("_from_us"), width), _bucket(F.col("_to_us") - F.lit(1), width))),
-    ).alias("_v")
-    e = events.withColumn("_t_us", _micros(time_col)).withColumn("_bucket", _bucket(F.col("_t_us"), width)).alias("_e")
-    cond = [F.col(f"_e.{k}") == F.col(f"_v.{k}") for k in [*keys, "_bucket"]]
-    cond += [F.col("_e._t_us") >= F.col("_v._from_us"), F.col("_e._t_us") < F.col("_v._to_us")]
-    joined = e.join(v, on=cond, how="inner")
-    return joined.select(*[F.col(f"_e.{c}") for c in events.columns], *[F.col(f"_v.{c}") for c in payload])
+    return intervals.withColumn("_bucket", F.explode(F.sequence(_bucket(F.col("_from_us"), width), _bucket(F.col("_to_us") - F.lit(1), width))))
 
 
-def newest_time(rows: DataFrame, time_col: str = "timestamp") -> Column:
-    """The largest ``time_col`` of ``rows`` as a scalar subquery, which reads that column alone."""
-    return rows.agg(F.max(time_col)).scalar()
+def time_span(rows: DataFrame, time_col: str = "timestamp") -> Column:
+    """The smallest and largest ``time_col`` of ``rows``, ``first`` and ``last``, as a scalar subquery, which reads that column alone."""
+    return rows.agg(F.struct(F.min(time_col).alias("first"), F.max(time_col).alias("last"))).scalar()
 
 
 def interval_join(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventweave.functions.text import int32, piece, split_literal
-from eventweave.operators.joins import lookup_join, newest_time
+from eventweave.operators.joins import lookup_join, time_span
 from eventweave.operators.project import require
 from eventweave.schemas import HOST_INFO, PROCESS_RAW, RECORD_ORDER
 from eventweave.sources.decode import decode
@@ -63,7 +63,7 @@ def enriched_process(ingress: DataFrame, hostinfo: DataFrame) -> DataFrame:
     """Process events with the user and address current for their host."""
     events = process_events(ingress, keep=list(RECORD_ORDER)).where(F.col("hostname").isNotNull())
     versions = host_users(hostinfo).select("hostname", *RECORD_ORDER, "user", "ip")
-    joined = lookup_join(events, versions, ["hostname"], until=newest_time(ingress))
+    joined = lookup_join(events, versions, ["hostname"], span=time_span(ingress))
     return joined.select(
         F.col("hostname").alias("p_hostname"), "process_name", "pid", "file_extension", "user", "ip"
     )

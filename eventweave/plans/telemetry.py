@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventweave.operators.joins import interval_join, lookup_join, newest_time
+from eventweave.operators.joins import interval_join, lookup_join, time_span
 from eventweave.operators.project import require
 from eventweave.operators.tables import latest_by_key
 from eventweave.schemas import MODULELOAD, OSINFO, PROCSTART, RECORD_ORDER, ROWTIME
@@ -68,10 +68,10 @@ def host_table(osinfo: DataFrame) -> DataFrame:
     return table.select(*[f.name for f in OSINFO.fields], "_rowtime")
 
 
-def _enrich(events: DataFrame, until: Column, versions: DataFrame, facts: list[str]) -> DataFrame:
-    """Attaches ``facts`` of the host version current at each event's record time, none later than ``until``."""
+def _enrich(events: DataFrame, span: Column, versions: DataFrame, facts: list[str]) -> DataFrame:
+    """Attaches ``facts`` of the host version current at each event's record time, all events lying within ``span``."""
     v = versions.select(HOST, *RECORD_ORDER, *facts)
-    return lookup_join(events, v, [HOST], until=until)
+    return lookup_join(events, v, [HOST], span=span)
 
 
 def enriched_starts(
@@ -82,8 +82,8 @@ def enriched_starts(
 ) -> DataFrame:
     """Process starts with host facts as of their record time, record columns kept."""
     starts = procstarts(ingress, payload_time).drop("_rowkey")
-    until = newest_time(starts, ROWTIME) if payload_time else newest_time(ingress)
-    return _enrich(starts, until, host_versions(osinfo), list(facts))
+    span = time_span(starts, ROWTIME) if payload_time else time_span(ingress)
+    return _enrich(starts, span, host_versions(osinfo), list(facts))
 
 
 def procstart_enriched(ingress: DataFrame, osinfo: DataFrame) -> DataFrame:
@@ -229,7 +229,7 @@ def same_process_pairs(host_level: DataFrame) -> DataFrame:
 def loads_with_host_facts(modload: DataFrame, osinfo: DataFrame) -> DataFrame:
     """Module loads with the host facts current at their record time."""
     loads = module_loads(modload).select(HOST, "process_guid", "md5", "timestamp", *RECORD_ORDER)
-    e = _enrich(loads, newest_time(modload), host_versions(osinfo), ["ip_address", "agent_id", "caption", "version"])
+    e = _enrich(loads, time_span(modload), host_versions(osinfo), ["ip_address", "agent_id", "caption", "version"])
     return e.select(
         HOST, "process_guid", "md5", F.col("timestamp").alias("ts_modload"),
         "ip_address", "agent_id", "caption", "version",

@@ -8,7 +8,7 @@ from collections import Counter
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from eventweave.operators.joins import interval_join, lookup_join, validity_intervals
+from eventweave.operators.joins import MOST_BUCKETS, interval_join, lookup_join, time_span, validity_intervals, versions_by_bucket
 
 BASE = dt.datetime(2024, 3, 1)
 KEYS = ["A", "B", "a", "A ", None]
@@ -99,3 +99,14 @@ def test_validity_intervals(spark, versions):
     v = spark.createDataFrame(vs, SCHEMA)
     got = validity_intervals(v, ["k"], bucket_seconds=3600)
     assert Counter((r["k"], r["_rowtime"], r["_partition"], r["_offset"], r["_valid_to"]) for r in got.collect()) == brute_valid_to(vs)
+
+
+def test_ten_years_of_events_and_few_versions(spark):
+    """Buckets widen, so that one version makes few rows, and each event still finds its own."""
+    events = [("h", BASE + dt.timedelta(days=d, seconds=d), 0, d, d) for d in range(0, 3650, 9)]
+    facts = [("h", BASE + dt.timedelta(days=d), 0, d % 7, d) for d in (-900, 3, 2000, 2010, 5000)]
+    e, v = spark.createDataFrame(events, SCHEMA), spark.createDataFrame(facts, SCHEMA).withColumnRenamed("v", "fact")
+    found = lookup_join(e, v, ["k"])
+    assert Counter((r["k"], r["_rowtime"], r["v"], r["fact"]) for r in found.collect()) == brute_lookup(events, facts)
+    filed = versions_by_bucket(v, ["k"], time_span(e, "_rowtime")).groupBy("fact").count().collect()
+    assert max(row["count"] for row in filed) <= MOST_BUCKETS + 1 and len(filed) == 4

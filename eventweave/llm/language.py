@@ -107,6 +107,8 @@ def identify(documents: DataFrame, model: ChainModel) -> DataFrame:
     """Per document row: doc_id, lang_pred and score, the mean chance of that language over the words.
 
     A NULL text, one without letters, and any text under a model without languages is ``und`` with score 0.
+    Every row counts by itself, also where ids repeat; columns other than doc_id and text are ignored, an
+    empty table gives an empty result, and texts are read whole at any length.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

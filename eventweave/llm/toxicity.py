@@ -94,7 +94,9 @@ def train_tagger(documents: DataFrame, labels: DataFrame, per_label: int = SAMPL
 def tag_toxic(documents: DataFrame, model: ChainModel) -> DataFrame:
     """Per document row: doc_id, score (0 to 1) and the toxic words' character offsets with their chances.
 
-    The score is the highest chance of any word; NULL and word-less texts score 0.
+    The score is the highest chance of any word; NULL and word-less texts score 0. Every row counts
+    by itself, also where ids repeat; columns other than doc_id and text are ignored, an empty table
+    gives an empty result, and texts are read whole at any length.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

@@ -11,7 +11,10 @@ from eventweave.plans import processes as PR
 from eventweave.schemas import LOG_SCHEMA
 from eventweave.session import new_folder
 from eventweave.sinks.keyed_table import KeyedTable
-from eventweave.streaming.runner import append_end_markers
+from eventweave.sources.log import read_log_stream
+from eventweave.streaming import live
+from eventweave.streaming.lookup import DEFAULT_SPREAD
+from eventweave.streaming.runner import append_end_markers, run_to_end, watermarked
 
 BASE = dt.datetime(2024, 3, 1)
 
@@ -84,3 +87,17 @@ def test_restart_resumes_payment_table(spark):
     streams.payments_to_table_live(spark, paths, target, checkpoint=checkpoint)
     got = sorted((r["tx_type"], str(r["tx_amount"]), r["tx_timestamp"]) for r in target.read().collect())
     assert got == [("refund", "2.00", "t2"), ("sale", "1.00", "t1")]
+
+
+def test_live_lookup_keeps_many_hosts_in_few_groups(spark):
+    # Made-up hosts: each has two versions and one event.
+    hosts = range(400)
+    versions = [[_rec(at, {"hostname": f"h{h}", "user": f"u{h}-{at}", "ip": "10.0.0.1"}, 2 * h + at // 20) for h in hosts] for at in (5, 25)]
+    events = [[_rec(10 + 20 * (h % 2), {"timestamp": "1", "hostname": f"h{h}", "process_name": f"{h}.exe", "process_pid": "1"}, h) for h in hosts]]
+    logs = [watermarked(read_log_stream(spark, _folder(spark, batches, topic), 1)) for batches, topic in ((events, "ingress"), (versions, "host_info"))]
+    path = new_folder(spark, "many-hosts")
+    query = run_to_end(live.live_enriched_process(*logs), checkpoint=f"{path}-checkpoint", path=path)
+    users = {row.process_name: row.user for row in spark.read.parquet(path).collect()}
+    assert users == {f"{h}.exe": f"u{h}-{25 if h % 2 else 5}" for h in hosts}
+    held = max(state["numRowsTotal"] for progress in query.recentProgress for state in json.loads(progress.json)["stateOperators"])
+    assert 0 < held < len(hosts) * DEFAULT_SPREAD

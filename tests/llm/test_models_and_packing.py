@@ -51,6 +51,18 @@ def test_toxic_words_and_texts_left_out_of_training(spark):
     assert found[900].score == found[901].score == 0
 
 
+def test_quality_learns_from_every_labelled_text(spark):
+    # Made-up texts: six thousand good ones in lower case, and as many bad ones in upper case.
+    documents = spark.range(12000).selectExpr("id as doc_id", "if(id % 2 = 0, concat('plain words here ', id), concat('LOUD WORDS HERE ', id)) as text")
+    labels = documents.selectExpr("doc_id", "int(doc_id % 2 = 0) as quality")
+    everything = documents.where(quality.fold("doc_id", quality.HELD_OUT[0]) != quality.HELD_OUT[1])
+    expected = np.mean([quality.measures(row.text) for row in everything.collect()], axis=0)
+    ranker = quality.train_ranker(documents, labels)
+    assert np.allclose(ranker.mean, expected, atol=1e-9)
+    kept = quality.drop_low_quality(documents, ranker)
+    assert kept.count() == 6000 and kept.where("doc_id % 2 = 1").isEmpty()
+
+
 def test_quality_ranks_texts_left_out_of_training(spark):
     draw = random.Random(8)
     rows = [(number, text if number % 3 else "".join(draw.choices("#$%&=+ A9", k=120)), lang) for number, text, lang in sentences(300)]

@@ -3,6 +3,8 @@
 Every step doubles the distance that is known: after ``k`` steps each node knows
 its ancestor ``2**k`` levels up, and what lies between. A chain of a million
 nodes takes twenty steps, and no step forms pairs of ancestors and descendants.
+Both sides of every join grow with the forest, and the stored ones are far larger in
+memory than on disk, so they are merged and never broadcast.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ def forest_facts(nodes: DataFrame) -> DataFrame:
         gained = state.where(F.col("up").isNotNull()).groupBy(F.col("up").alias("node")).agg(F.sum("below").alias("gained"))
         known = F.col("far_root").isNotNull()
         state = _kept(
-            state.join(far, "up", "left").join(gained, "node", "left").select(
+            state.join(far.hint("merge"), "up", "left").join(gained.hint("merge"), "node", "left").select(
                 "node", "parent", F.col("far_up").alias("up"),
                 F.coalesce("far_root", "root").alias("root"),
                 F.when(known, F.lit(step) + F.col("far_depth")).otherwise(F.col("depth")).alias("depth"),

@@ -9,6 +9,7 @@ import model
 import pytest
 
 from eventweave.jobs import investigation, telemetry
+from eventweave.operators import forest
 from eventweave.operators.forest import forest_facts
 
 
@@ -68,3 +69,17 @@ def test_program_module_profile(spark, folder):
         want.add((program, module, len(processes), len(programs[program]), len(processes) / len(programs[program]), len({host for host, _ in processes}), len({md5 for _, md5 in rows if md5})))
     found = investigation.program_module_profile(spark, folder).collect()
     assert len(found) == len(want) and {tuple(row) for row in found} == want
+
+
+def test_forest_is_never_broadcast(spark, monkeypatch):
+    plans, kept = [], forest._kept
+
+    def keep(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return kept(rows)
+
+    monkeypatch.setattr(forest, "_kept", keep)
+    nodes = spark.range(20).selectExpr("id as node", "if(id > 0, id - 1, null) as parent")
+    found = {row.node: (row.root, row.depth, row.descendants) for row in forest.forest_facts(nodes).collect()}
+    assert found == {node: (0, node, 19 - node) for node in range(20)}
+    assert len(plans) > 2 and not any("Broadcast" in plan for plan in plans)

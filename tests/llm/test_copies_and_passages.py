@@ -70,6 +70,19 @@ def test_repeated_lines_go_at_every_length_and_near_ones_by_an_edit_per_twenty_c
     assert any(len(line) >= 200 for line in near)
 
 
+def test_no_long_line_is_missed_when_its_edits_are_evenly_spread(spark):
+    rows = []
+    for seed in range(400):
+        line = prose(seed, 40)[: 100 + seed % 120]
+        edits = len(line) // 20
+        changed = list(line)
+        for number in range(edits + seed % 2):  # every other line has one edit too many
+            changed[(2 * number + 1) * len(line) // (2 * (edits + seed % 2))] = "#"
+        rows += [(2 * seed, line), (2 * seed + 1, "".join(changed))]
+    found = lines.remove_repeated_lines(spark.createDataFrame(rows, DOCUMENT)).where("n_near > 0").collect()
+    assert sorted(row.doc_id for row in found) == [2 * seed + 1 for seed in range(0, 400, 2)]
+
+
 def test_passages_of_fifty_bytes_go_from_later_documents(spark):
     shared = [prose(seed, 20) for seed in range(4)]
     texts = [shared[0], prose(10, 30) + shared[0] + "é" + shared[1], None, "", shared[1][:49], shared[1][3:60] + "z" + shared[2], shared[2] * 3, shared[0], "é" * 40, "é" * 30]

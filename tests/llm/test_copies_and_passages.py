@@ -79,8 +79,9 @@ def test_no_long_line_is_missed_when_its_edits_are_evenly_spread(spark):
         for number in range(edits + seed % 2):  # every other line has one edit too many
             changed[(2 * number + 1) * len(line) // (2 * (edits + seed % 2))] = "#"
         rows += [(2 * seed, line), (2 * seed + 1, "".join(changed))]
-    found = lines.remove_repeated_lines(spark.createDataFrame(rows, DOCUMENT)).where("n_near > 0").collect()
-    assert sorted(row.doc_id for row in found) == [2 * seed + 1 for seed in range(0, 400, 2)]
+    documents, near = spark.createDataFrame(rows, DOCUMENT), {2 * seed + 1 for seed in range(0, 400, 2)}
+    assert {row.doc_id for row in lines.remove_repeated_lines(documents).where("n_near > 0").collect()} == near
+    assert {row.doc_id for row in lines.drop_repeated_lines(documents).collect()} == set(range(800)) - near
 
 
 def test_passages_of_fifty_bytes_go_from_later_documents(spark):

@@ -9,12 +9,12 @@ from collections import Counter
 from eventweave.jobs import streams
 from eventweave.plans import processes as PR
 from eventweave.schemas import LOG_SCHEMA
-from eventweave.session import new_folder
+from eventweave.session import new_folder, settings
 from eventweave.sinks.keyed_table import KeyedTable
 from eventweave.sources.log import read_log_stream
 from eventweave.streaming import live
 from eventweave.streaming.lookup import DEFAULT_SPREAD
-from eventweave.streaming.runner import append_end_markers, run_to_end, watermarked
+from eventweave.streaming.runner import LEAST_STATE_PARTITIONS, STATE_PARTITIONS_PER_CORE, append_end_markers, run_to_end, watermarked
 
 BASE = dt.datetime(2024, 3, 1)
 
@@ -101,3 +101,14 @@ def test_live_lookup_keeps_many_hosts_in_few_groups(spark):
     assert users == {f"{h}.exe": f"u{h}-{25 if h % 2 else 5}" for h in hosts}
     held = max(state["numRowsTotal"] for progress in query.recentProgress for state in json.loads(progress.json)["stateOperators"])
     assert 0 < held < len(hosts) * DEFAULT_SPREAD
+
+
+def test_state_partitions_follow_the_cores(spark):
+    """A session set up for large shuffles does not open hundreds of state stores per micro-batch, and keeps its settings."""
+    logs = [watermarked(read_log_stream(spark, _folder(spark, batches, topic))) for batches, topic in ((EVENTS, "ingress"), (VERSIONS, "host_info"))]
+    path = new_folder(spark, "few-partitions")
+    with settings(spark, {"spark.sql.shuffle.partitions": "60"}):
+        query = run_to_end(live.live_enriched_process(*logs), checkpoint=f"{path}-checkpoint", path=path)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
+    stores = {state["numShufflePartitions"] for progress in query.recentProgress for state in json.loads(progress.json)["stateOperators"]}
+    assert stores == {max(LEAST_STATE_PARTITIONS, STATE_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism)}

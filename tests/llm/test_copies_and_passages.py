@@ -7,7 +7,7 @@ import re
 import pytest
 
 from eventweave.llm import contamination, lines, near_copies, passages
-from eventweave.llm.words import split_words
+from eventweave.llm.words import Powers, split_words
 
 DOCUMENT = "doc_id bigint, text string"
 
@@ -84,6 +84,31 @@ def test_no_long_line_is_missed_when_its_edits_are_evenly_spread(spark):
     assert {row.doc_id for row in lines.drop_repeated_lines(documents).collect()} == set(range(800)) - near
 
 
+def test_lines_meet_if_they_are_near_and_not_by_a_common_phrase_alone():
+    powers, phrase = Powers(), prose(1, 4)[:14]
+
+    def meet(first: str, second: str) -> bool:
+        return any(len(one) for one, _ in lines._meetings(lines.LineHashes([first, second], powers).chosen_runs()))
+
+    near = unlike = 0
+    for seed in range(1500):
+        line = prose(seed, 150)[: 40 + seed % 600]
+        other = edited(line, len(line) // 20, seed)
+        if len(other) >= 40 and other != line and lines.within_edits(line, other, min(len(line), len(other)) // 20):
+            near += 1
+            assert meet(line, other)
+        # A line that holds the phrase twice must not meet itself either.
+        unlike += meet(f"{line} {phrase} {line[:30]} {phrase}", f"{prose(seed + 5000, 150)[: len(line)]} {phrase} {prose(seed + 9000, 20)[:30]} {phrase}")
+    assert near > 1000 and unlike < 15
+
+
+def test_a_line_that_repeats_a_phrase_is_no_repeat_of_itself(spark):
+    phrase = prose(1, 6)
+    rows = [(number, " ".join(f"{phrase} {prose(10 * number + part, 5)}" for part in range(9))) for number in range(20)]
+    found = lines.remove_repeated_lines(spark.createDataFrame(rows, DOCUMENT)).collect()
+    assert {row.doc_id: row.text for row in found} == dict(rows)
+
+
 def test_passages_of_fifty_bytes_go_from_later_documents(spark):
     shared = [prose(seed, 20) for seed in range(4)]
     texts = [shared[0], prose(10, 30) + shared[0] + "é" + shared[1], None, "", shared[1][:49], shared[1][3:60] + "z" + shared[2], shared[2] * 3, shared[0], "é" * 40, "é" * 30]
